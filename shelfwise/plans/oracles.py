@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each constant is a query over views named after the input tables
+(``catalog_lines``, ``corpus_lines``, ...).  The tests run the Spark job and
+the SQL on the same tables and compare the rows.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
