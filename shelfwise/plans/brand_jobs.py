@@ -47,3 +47,33 @@ def extend_lexicon_with_brands(spark: SparkSession, folder: str) -> DataFrame:
     missing = aliases.join(words, "term", "left_anti")
     write_term_list(missing, output_path(spark, folder, "brand_word_list"))
     return missing
+
+
+# Reference SQL (DuckDB dialect): aliases split on 、 when present, else on /;
+# separators at the end dropped first; an empty value is one empty alias.
+BRAND_ALIASES_SQL = r"""
+WITH aliased AS (
+  SELECT file_name, line_no, value,
+         CASE WHEN value = '' THEN ['']
+              WHEN contains(value, '、') THEN
+                CASE WHEN regexp_replace(value, '、+$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, '、+$', ''), '、') END
+              ELSE
+                CASE WHEN regexp_replace(value, '/+$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, '/+$', ''), '/') END
+         END AS aliases
+  FROM brand_lines
+)
+"""
+
+SPLIT_BRAND_ALIASES_SQL = BRAND_ALIASES_SQL + "SELECT file_name, line_no, aliases FROM aliased"
+
+BUILD_BRAND_DICTIONARY_SQL = BRAND_ALIASES_SQL + "SELECT DISTINCT unnest(aliases) AS term FROM aliased"
+
+WRITE_TERM_LIST_SQL = BRAND_ALIASES_SQL + "SELECT DISTINCT unnest(aliases) AS value FROM aliased"
+
+BRAND_TERMS_SQL = BRAND_ALIASES_SQL + """
+SELECT term, count(*) AS lines
+FROM (SELECT unnest(list_distinct(aliases)) AS term FROM aliased)
+GROUP BY term
+"""

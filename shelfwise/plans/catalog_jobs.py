@@ -248,3 +248,128 @@ def approx_distinct_products_per_brand(spark: SparkSession, folder: str) -> Data
     """Estimated distinct product ids per raw brand value (HyperLogLog++, 1 % rsd)."""
     accepted = inputs.accepted_catalog(spark, folder).where(F.col("id") != "")
     return accepted.groupBy("brand").agg(F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_ids"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Lines split like the Spark jobs: tabs at the end removed, then every tab.
+CATALOG_FIELDS_SQL = r"""
+WITH split_lines AS (
+  SELECT file_name, line_no, exported_at, value,
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END AS f
+  FROM catalog_lines
+), accepted AS (
+  SELECT file_name, line_no, exported_at, f[1] AS id, f[2] AS title, f[3] AS brand, f[4] AS cat1,
+         f[5] AS cat2, f[6] AS cat3, f[7] AS cat4, f[8] AS description,
+         regexp_replace(lower(f[7]), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS category,
+         f[2] || replace(lower(f[8]), 'null', '') AS text
+  FROM split_lines WHERE len(f) >= 8
+), leaf AS (
+  SELECT category, min(label) AS label FROM taxonomy WHERE level = 'leaf' GROUP BY category
+), coarse AS (
+  SELECT category, min(label) AS label FROM taxonomy WHERE level = 'coarse' GROUP BY category
+), labelled AS (
+  SELECT a.*, coalesce(leaf.label, 0) AS label FROM accepted a LEFT JOIN leaf USING (category)
+)
+"""
+
+READ_LINES_SQL = "SELECT file_name, line_no, value FROM catalog_lines"
+
+PARSE_CATALOG_SQL = CATALOG_FIELDS_SQL + """
+SELECT file_name, line_no, exported_at, id, title, brand, cat1, cat2, cat3, cat4, description FROM accepted
+"""
+
+CATALOG_REJECTS_SQL = CATALOG_FIELDS_SQL + """
+SELECT file_name, line_no, value FROM split_lines WHERE len(f) < 8
+"""
+
+NORMALIZE_LEAF_CATEGORY_SQL = CATALOG_FIELDS_SQL + "SELECT file_name, line_no, category FROM accepted"
+
+COMPOSE_PRODUCT_TEXT_SQL = CATALOG_FIELDS_SQL + "SELECT file_name, line_no, id, text FROM accepted"
+
+FILTER_CATEGORIZED_SQL = CATALOG_FIELDS_SQL + """
+SELECT file_name, line_no, id, cat3, cat4 FROM accepted WHERE cat3 <> 'null'
+"""
+
+LABEL_LEAF_SQL = CATALOG_FIELDS_SQL + "SELECT file_name, line_no, category, label FROM labelled"
+
+LABEL_COARSE_SQL = CATALOG_FIELDS_SQL + """
+SELECT a.file_name, a.line_no, a.cat2, coalesce(c.label, 0) AS label
+FROM accepted a LEFT JOIN coarse c ON c.category = a.cat2
+"""
+
+PREPARE_LEAF_CORPUS_SQL = CATALOG_FIELDS_SQL + """
+SELECT file_name, line_no, id, translate(text, chr(9) || chr(13) || chr(10), '   ') AS text, label
+FROM labelled WHERE cat3 <> 'null'
+"""
+
+PREPARE_COARSE_CORPUS_SQL = CATALOG_FIELDS_SQL + """
+SELECT a.file_name, a.line_no, a.id, translate(a.text, chr(9) || chr(13) || chr(10), '   ') AS text,
+       coalesce(c.label, 0) AS label
+FROM accepted a LEFT JOIN coarse c ON c.category = a.cat2
+"""
+
+WRITE_LABELED_CORPUS_SQL = CATALOG_FIELDS_SQL + """
+SELECT translate(text, chr(9) || chr(13) || chr(10), '   ') || chr(9) || CAST(label AS VARCHAR) AS value
+FROM labelled WHERE cat3 <> 'null'
+"""
+
+CATALOG_VALIDATION_REPORT_SQL = CATALOG_FIELDS_SQL + """
+SELECT s.file_name,
+       count(*) AS lines,
+       count(*) FILTER (WHERE len(s.f) >= 8) AS accepted,
+       count(*) FILTER (WHERE len(s.f) < 8) AS rejected,
+       count(*) FILTER (WHERE len(s.f) >= 8 AND s.f[6] = 'null') AS uncategorized,
+       count(*) FILTER (WHERE len(s.f) >= 8 AND s.f[6] <> 'null' AND leaf.label IS NULL) AS other_label,
+       count(DISTINCT CASE WHEN len(s.f) >= 8 AND s.f[1] <> '' THEN s.f[1] END) AS distinct_ids
+FROM split_lines s
+LEFT JOIN leaf ON len(s.f) >= 8
+  AND leaf.category = regexp_replace(lower(s.f[7]), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+GROUP BY s.file_name
+"""
+
+DUPLICATE_LINE_COUNTS_SQL = r"""
+SELECT value, count(*) AS copies, count(DISTINCT file_name) AS files
+FROM catalog_lines
+WHERE regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> ''
+GROUP BY value HAVING count(*) > 1
+"""
+
+UNCATEGORIZED_SHARE_SQL = CATALOG_FIELDS_SQL + """
+SELECT cat1, cat2, count(*) AS lines, count(*) FILTER (WHERE cat3 = 'null') AS uncategorized,
+       (count(*) FILTER (WHERE cat3 = 'null'))::DOUBLE / count(*) AS share
+FROM accepted GROUP BY cat1, cat2
+"""
+
+LABEL_DISTRIBUTION_SQL = CATALOG_FIELDS_SQL + """, names AS (
+  SELECT label, min(category) AS category FROM taxonomy WHERE level = 'leaf' GROUP BY label
+), per_label AS (
+  SELECT label, count(*) AS rows FROM labelled WHERE cat3 <> 'null' GROUP BY label
+)
+SELECT p.label, n.category, p.rows, p.rows::DOUBLE / sum(p.rows) OVER () AS share
+FROM per_label p LEFT JOIN names n USING (label)
+"""
+
+CATEGORY_CONFLICTS_SQL = CATALOG_FIELDS_SQL + """
+SELECT id, list_sort(list(DISTINCT label)) AS labels, count(*) AS lines
+FROM labelled WHERE cat3 <> 'null' AND id <> ''
+GROUP BY id HAVING count(DISTINCT label) >= 2
+"""
+
+CATEGORY_CHANGES_SQL = CATALOG_FIELDS_SQL + """, ordered AS (
+  SELECT id, file_name, line_no, exported_at, label,
+         lag(label) OVER (PARTITION BY id ORDER BY exported_at, file_name, line_no) AS previous_label
+  FROM labelled WHERE cat3 <> 'null' AND id <> ''
+)
+SELECT id, file_name, line_no, exported_at, previous_label, label
+FROM ordered WHERE previous_label IS NOT NULL AND previous_label <> label
+"""
+
+LATEST_CATALOG_SNAPSHOT_SQL = CATALOG_FIELDS_SQL + """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM accepted WHERE id <> ''
+)
+SELECT id, exported_at, file_name, line_no, title, brand, cat1, cat2, cat3, cat4, description
+FROM ranked WHERE rn = 1
+"""

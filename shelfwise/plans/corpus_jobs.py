@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import FULL_WIDTH, HALF_WIDTH
 from shelfwise.operators.features import (
     explode_vector,
     fit_idf as fit_idf_model,
@@ -227,3 +228,93 @@ def approx_frequent_terms(spark: SparkSession, folder: str, support: float = 0.0
     return counts.where(F.col("n") >= F.lit(support * 0.9 * total)).select(
         "token", (F.col("n") / F.lit(float(total))).alias("share")
     )
+
+
+
+# Reference SQL (DuckDB dialect) over views named after the input tables.
+# Corpus lines split at every separator after separators at the end are
+# removed; labels are an optional sign and ASCII digits within 32 bits.
+CORPUS_SPLIT_SQL = r"""
+WITH pieces AS (
+  SELECT file_name, line_no, value,
+         CASE WHEN file_name LIKE 'corpus/al/%' THEN 'al'
+              WHEN file_name LIKE 'corpus/label_first/%' THEN 'label_first'
+              ELSE 'text_first' END AS layout,
+         CASE WHEN value = '' THEN ['']
+              WHEN file_name LIKE 'corpus/al/%' THEN
+                CASE WHEN regexp_replace(value, '(AL:)+$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, '(AL:)+$', ''), 'AL:') END
+              ELSE
+                CASE WHEN regexp_replace(value, '\t+$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END
+         END AS p
+  FROM corpus_lines
+  WHERE file_name LIKE 'corpus/leaf/%' OR file_name LIKE 'corpus/other/%'
+     OR file_name LIKE 'corpus/label_first/%' OR file_name LIKE 'corpus/al/%'
+), fields AS (
+  SELECT file_name, line_no, value, layout, len(p) AS n,
+         regexp_replace(CASE WHEN layout = 'text_first' THEN p[1] ELSE p[2] END,
+                        '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS text,
+         CASE WHEN layout = 'text_first' THEN p[2] ELSE p[1] END AS raw_label
+  FROM pieces
+), outcomes AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(raw_label, '[+-]?[0-9]+') THEN TRY_CAST(raw_label AS INTEGER) END AS label,
+         CASE WHEN n < 2 THEN 'too_few_fields'
+              WHEN NOT coalesce(regexp_full_match(raw_label, '[+-]?[0-9]+'), false)
+                   OR TRY_CAST(raw_label AS INTEGER) IS NULL THEN 'bad_label'
+              WHEN text = '' THEN 'empty_text' END AS reason
+  FROM fields
+)
+"""
+
+UNION_CORPORA_SQL = """
+SELECT file_name, line_no, value FROM corpus_lines
+WHERE file_name LIKE 'corpus/leaf/%' OR file_name LIKE 'corpus/other/%'
+"""
+
+PARSE_LABELED_LINES_SQL = CORPUS_SPLIT_SQL + """
+SELECT file_name, line_no, text, label FROM outcomes WHERE layout = 'text_first' AND reason IS NULL
+"""
+
+PARSE_LABEL_FIRST_LINES_SQL = CORPUS_SPLIT_SQL + """
+SELECT file_name, line_no, text, label FROM outcomes WHERE layout <> 'text_first' AND reason IS NULL
+"""
+
+CORPUS_VALIDATION_REPORT_SQL = CORPUS_SPLIT_SQL + """
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_label') AS bad_label,
+       count(*) FILTER (WHERE reason = 'empty_text') AS empty_text
+FROM outcomes GROUP BY file_name
+"""
+
+PARSE_UNLABELED_LINES_SQL = r"""
+WITH pieces AS (
+  SELECT file_name, line_no,
+         CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, '\t+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END AS p
+  FROM score_lines
+)
+SELECT file_name, line_no, regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS text,
+       p[2] AS product_id
+FROM pieces
+WHERE coalesce(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') <> ''
+"""
+
+# Full-width forms and their ASCII counterparts as SQL string bodies.
+FULL_WIDTH_SQL = FULL_WIDTH
+HALF_WIDTH_SQL = HALF_WIDTH.replace("'", "''")
+
+LOAD_LEXICON_SQL = r"""
+SELECT DISTINCT
+       regexp_replace(lower(translate(value, '""" + FULL_WIDTH_SQL + "', '" + HALF_WIDTH_SQL + r"""')),
+                      '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS term,
+       CASE WHEN file_name LIKE 'dict/words/%' THEN 'word' ELSE 'stop' END AS kind
+FROM lexicon_lines
+WHERE (file_name LIKE 'dict/words/%' OR file_name LIKE 'dict/stop/%')
+  AND regexp_replace(lower(translate(value, '""" + FULL_WIDTH_SQL + "', '" + HALF_WIDTH_SQL + r"""')),
+                     '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> ''
+"""
