@@ -189,14 +189,12 @@ class TextCategoryModel:
         )
 
     def segment(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        return add_words(self.segmenter.segment(df, text_col, "tokens"))
+        """Rows with at least one token, with ``tokens``, ``segmented`` and ``words``."""
+        return add_words(self.segmenter.segment_nonempty(df, text_col, "tokens"))
 
-    def transform(self, df: DataFrame, text_col: str = "text", drop_empty: bool = True) -> DataFrame:
+    def transform(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         """Segment raw text and predict; rows without tokens are dropped."""
-        seg = self.segment(df, text_col)
-        if drop_empty:
-            seg = seg.where(F.size("tokens") > 0)
-        return self.predict_words(seg)
+        return self.predict_words(self.segment(df, text_col))
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
@@ -253,7 +251,7 @@ def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: floa
 def fit_text_model_on_text(train: DataFrame, segmenter: Segmenter, text_col: str = "text",
                            label_col: str = "label", **params) -> TextCategoryModel:
     """Fit the whole unit on raw text: segment, render, split words, then fit."""
-    seg = add_words(segmenter.segment(train, text_col, "tokens")).where(F.size("tokens") > 0)
+    seg = add_words(segmenter.segment_nonempty(train, text_col, "tokens"))
     return fit_text_model(seg, segmenter, label_col=label_col, **params)
 
 

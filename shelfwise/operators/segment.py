@@ -47,6 +47,9 @@ DICTIONARY_TERM_LIMIT = 5_000_000
 JAVA_RUN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]"
 JAVA_HAN = r"\p{IsHan}"
 
+# Trie nodes with more children than this are split by code-point range.
+DISPATCH_FANOUT = 16
+
 _HAN = regex.compile(r"\p{Han}")
 _END = ""
 
@@ -89,10 +92,23 @@ def trie_regex(terms: Iterable[str]) -> str:
     accepted only if no run character follows it.
     """
 
+    def dispatch(kids: list[str], branches: list[str]) -> str:
+        # Many children: split them by code-point range, so a position that
+        # starts no term fails after a few range tests instead of one test
+        # per child.
+        if len(kids) <= DISPATCH_FANOUT:
+            return "|".join(branches)
+        mid = len(kids) // 2
+        parts = []
+        for ks, bs in ((kids[:mid], branches[:mid]), (kids[mid:], branches[mid:])):
+            lo, hi = _java_escape(ks[0]), _java_escape(ks[-1])
+            parts.append(f"(?=[{lo}-{hi}])(?:{dispatch(ks, bs)})")
+        return "|".join(parts)
+
     def emit(node: dict, last: str) -> str:
         kids = sorted(k for k in node if k != _END)
         branches = [_java_escape(k) + emit(node[k], k) for k in kids]
-        alt = "|".join(branches)
+        alt = dispatch(kids, branches)
         if _END in node:
             guard = f"(?!{JAVA_RUN})" if last and is_run_char(last) else ""
             if not branches:
@@ -107,7 +123,9 @@ def trie_regex(terms: Iterable[str]) -> str:
     trie = build_trie(terms)
     body = emit(trie, "") if trie else ""
     parts = [f"(?:{body})"] if body else []
-    parts += [f"{JAVA_RUN}+", JAVA_HAN]
+    # The run is possessive: it is the last element of its branch, so giving
+    # characters back could never produce another match, only cost time.
+    parts += [f"{JAVA_RUN}++", JAVA_HAN]
     return "|".join(parts)
 
 
@@ -194,6 +212,16 @@ class Segmenter:
     def segment(self, df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
         return df.withColumn(out_col, self.tokens(text_col))
 
+    def segment_nonempty(self, df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
+        """Segment and keep only rows with at least one token.
+
+        The tokens come out of a one-element ``explode``: a filter on a
+        generated column stays above the generator, so the optimizer cannot
+        copy the segmentation into a pushed-down filter and run it twice.
+        """
+        segmented = df.select("*", F.explode(F.array(self.tokens(text_col))).alias(out_col))
+        return segmented.where(F.size(out_col) > 0)
+
 
 def remove_stop_tokens(tokens: Column, stops: Iterable[str]) -> Column:
     """Drop tokens equal to a stop term, keeping order and all other repeats."""

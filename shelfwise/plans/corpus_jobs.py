@@ -83,12 +83,18 @@ def segmented_corpus(spark: SparkSession, folder: str, seg: Segmenter | None = N
     return seg.segment(inputs.labeled_corpus(spark, folder), "text", "tokens")
 
 
+def nonempty_corpus(spark: SparkSession, folder: str, seg: Segmenter | None = None) -> DataFrame:
+    """Labelled corpus rows with at least one token."""
+    seg = seg or inputs.segmenter(spark, folder)
+    return seg.segment_nonempty(inputs.labeled_corpus(spark, folder), "text", "tokens")
+
+
 def corpus_rows(spark: SparkSession, folder: str, seg: Segmenter | None = None) -> DataFrame:
     """Corpus rows used for modelling: labelled rows with at least one token.
 
     Adds ``segmented``, ``words`` and the keyed ``side`` (key: the text).
     """
-    rows = segmented_corpus(spark, folder, seg).where(F.size("tokens") > 0)
+    rows = nonempty_corpus(spark, folder, seg)
     return add_words(rows).withColumn("side", keyed_side("text"))
 
 
@@ -110,7 +116,7 @@ def render_token_strings(spark: SparkSession, folder: str, separator: str = " ")
 
 
 def whitespace_tokenize(spark: SparkSession, folder: str) -> DataFrame:
-    rows = segmented_corpus(spark, folder).where(F.size("tokens") > 0)
+    rows = nonempty_corpus(spark, folder)
     return add_words(rows).select(*KEY, "words")
 
 
@@ -118,7 +124,7 @@ def drop_empty_text(spark: SparkSession, folder: str) -> DataFrame:
     """Raw incoming rows that yield tokens, with their rendered tokens."""
     seg = inputs.segmenter(spark, folder)
     rows = parse_unlabeled(lines_under(inputs.score_lines(spark, folder), inputs.RAW_SCORE_FOLDER))
-    tokens = seg.segment(rows, "text", "tokens").where(F.size("tokens") > 0)
+    tokens = seg.segment_nonempty(rows, "text", "tokens")
     return tokens.select(*KEY, "product_id", render_tokens("tokens").alias("segmented"))
 
 
@@ -168,7 +174,7 @@ def _token_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
     Counting ``first`` gives rows containing a token without grouping by row.
     """
-    rows = segmented_corpus(spark, folder).where(F.size("tokens") > 0)
+    rows = nonempty_corpus(spark, folder)
     exploded = rows.select("label", "tokens", F.posexplode("tokens").alias("pos", "token"))
     first = F.array_position("tokens", F.col("token")) == F.col("pos") + 1
     return exploded.select("label", "token", first.alias("first"))
@@ -207,7 +213,7 @@ def top_terms_per_label(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct tokens per label (HyperLogLog++, 1 % rsd)."""
-    rows = segmented_corpus(spark, folder).where(F.size("tokens") > 0)
+    rows = nonempty_corpus(spark, folder)
     return rows.select("label", F.explode("tokens").alias("token")).groupBy("label").agg(
         F.approx_count_distinct("token", 0.01).cast("double").alias("distinct_tokens")
     )
@@ -220,7 +226,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str, support: float = 0.0
     shuffle of distinct tokens); tokens are kept down to 90 % of the
     threshold so no token at the threshold is lost.
     """
-    tokens = segmented_corpus(spark, folder).where(F.size("tokens") > 0).select(F.explode("tokens").alias("token"))
+    tokens = nonempty_corpus(spark, folder).select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).collect()[0][0] or 0
     if total == 0:
