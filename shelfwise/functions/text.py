@@ -47,6 +47,17 @@ def normalize_term(c: str | Column) -> Column:
     return strip_control(F.lower(fold_full_width(c)))
 
 
+def split_fields(c: str | Column, separator_regex: str) -> Column:
+    """Split at every separator after removing separators at the end.
+
+    Fields are the same as :func:`split_keep_inner` gives, except that a
+    string of separators only yields one empty field instead of none; use
+    it where only "enough fields" matters.  Being one unconditional
+    expression, Spark computes it once per row however many fields are read.
+    """
+    return F.split(F.regexp_replace(col_of(c), f"(?:{separator_regex})+\\z", ""), separator_regex, -1)
+
+
 def split_keep_inner(c: str | Column, separator_regex: str) -> Column:
     """Split at every separator, dropping empty pieces at the end only.
 
@@ -55,12 +66,9 @@ def split_keep_inner(c: str | Column, separator_regex: str) -> Column:
     separators only gives no pieces.
     """
     value = col_of(c)
-    trimmed = F.regexp_replace(value, f"(?:{separator_regex})+\\z", "")
-    return (
-        F.when(value == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, separator_regex, -1))
-    )
+    fields = split_fields(value, separator_regex)
+    only_separators = (F.size(fields) == 1) & (F.get(fields, 0) == "") & (value != "")
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(fields)
 
 
 def piece(parts: Column, index: int) -> Column:

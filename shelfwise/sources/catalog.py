@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import piece, split_keep_inner
+from shelfwise.functions.text import piece, split_fields
 
 CATALOG_FIELDS = ["id", "title", "brand", "cat1", "cat2", "cat3", "cat4", "description"]
 MIN_FIELDS = len(CATALOG_FIELDS)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", split_keep_inner("value", "\t"))
+    return lines.withColumn("_fields", split_fields("value", "\t"))
 
 
 def parse_catalog(lines: DataFrame) -> DataFrame:

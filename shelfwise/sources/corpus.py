@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import piece, split_keep_inner, strict_int, strip_control
+from shelfwise.functions.text import piece, split_fields, strict_int, strip_control
 
 TAB = "\t"
 AL_SEPARATOR = "AL:"
@@ -27,7 +27,7 @@ AL_FOLDER = "corpus/al/"
 
 
 def _outcome_columns(value, separator: str, label_first: bool):
-    parts = split_keep_inner(value, re.escape(separator) if separator != TAB else TAB)
+    parts = split_fields(value, re.escape(separator) if separator != TAB else TAB)
     raw_label = piece(parts, 0 if label_first else 1)
     text = strip_control(piece(parts, 1 if label_first else 0))
     label = strict_int(raw_label)
@@ -92,7 +92,7 @@ def parse_unlabeled(lines: DataFrame) -> DataFrame:
     when absent).  Lines with empty text are dropped.
     """
     keep = [c for c in lines.columns if c != "value"]
-    parts = split_keep_inner("value", TAB)
+    parts = split_fields("value", TAB)
     return (
         lines.select(*keep, strip_control(piece(parts, 0)).alias("text"), piece(parts, 1).alias("product_id"))
         .where(F.col("text").isNotNull() & (F.col("text") != ""))
