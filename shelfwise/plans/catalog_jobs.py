@@ -19,6 +19,7 @@ from shelfwise.operators.catalog import (
     taxonomy_level,
 )
 from shelfwise.operators.joins import lookup_join
+from shelfwise.operators.sequence import previous_value
 from shelfwise.plans import inputs
 from shelfwise.plans.workspace import output_path
 from shelfwise.sources.catalog import CATALOG_FIELDS, catalog_line_outcomes, catalog_rejects, parse_catalog
@@ -195,10 +196,14 @@ def category_conflicts_across_exports(spark: SparkSession, folder: str) -> DataF
 
 
 def category_changes_between_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines whose leaf code differs from the previous line of the same product."""
+    """Lines whose leaf code differs from the previous line of the same product.
+
+    The previous line is found block-wise (see :mod:`shelfwise.operators.sequence`),
+    so a product repeated on a large share of all lines is still spread over
+    many tasks.
+    """
     lines = _id_lines(spark, folder).select("id", "file_name", "line_no", "exported_at", "label")
-    order = Window.partitionBy("id").orderBy("exported_at", "file_name", "line_no")
-    with_prev = lines.withColumn("previous_label", F.lag("label").over(order))
+    with_prev = previous_value(lines, "id", ["exported_at", "file_name", "line_no"], "label", "previous_label")
     return with_prev.where(
         F.col("previous_label").isNotNull() & (F.col("previous_label") != F.col("label"))
     ).select("id", "file_name", "line_no", "exported_at", "previous_label", "label")

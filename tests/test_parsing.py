@@ -100,3 +100,17 @@ def test_brand_aliases(spark):
     assert terms == {"blue river", "蓝河", "甲", "乙/丙", "Acme", " acme", "", "丁"}
     counts = {r.term: r.lines for r in brand_terms(df).collect()}
     assert counts["蓝河"] == 2 and counts[""] == 2
+
+
+def test_previous_value_matches_plain_lag_across_blocks(spark):
+    from pyspark.sql import Window
+
+    from shelfwise.operators.sequence import previous_value
+
+    # One hot key spread over many blocks and files, plus small keys.
+    rows = [("hot", f"f{f}", i, (i * 7 + f) % 3) for f in range(3) for i in range(1, 40)]
+    rows += [("a", "f0", 1, 1), ("a", "f1", 5, 2), ("b", "f2", 3, 0)]
+    df = spark.createDataFrame(rows, "id string, file_name string, line_no bigint, label int")
+    got = previous_value(df, "id", ["file_name", "line_no"], "label", "prev", block_size=4)
+    want = df.withColumn("prev", F.lag("label").over(Window.partitionBy("id").orderBy("file_name", "line_no")))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
