@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,24 +228,57 @@ def text_pipeline(smoothing: float = 1.0, num_features: int = NUM_FEATURES, min_
     ])
 
 
+def class_sums(features: DataFrame, labels: list[int], num_features: int, features_col: str = "_features",
+               label_col: str = "_label_index") -> DataFrame:
+    """One weighted row per class: weight ``n[c]`` and features ``w[c, :] / n[c]``.
+
+    Per-class feature sums are a sparse, partially aggregated sum over
+    (class, bucket), so each task ships only the buckets it saw instead of
+    a dense classes x buckets buffer.  Naive Bayes fitted on these rows with
+    the weights gives the same priors and likelihoods as on the raw rows:
+    its sufficient statistics are exactly the weights and weighted sums.
+    """
+    entries = explode_vector(features, features_col, [label_col], "bucket", "x")
+    sums = entries.groupBy(label_col, "bucket").agg(F.sum("x").alias("w"))
+    counts = features.groupBy(label_col).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+    # At most num_features entries per class: bounded by the model, not the rows.
+    per_class = sums.groupBy(label_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), "w"))).alias("_w")
+    )
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(num_features - 1)),
+        lambda i: F.coalesce(F.element_at(F.col("_w"), i), F.lit(0.0)) / F.col("_weight"),
+    )
+    return counts.join(per_class, label_col, "left").select(
+        label_col, "_weight", array_to_vector(F.coalesce(dense, F.array_repeat(F.lit(0.0), num_features))).alias(
+            features_col
+        )
+    )
+
+
 def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: float = 1.0,
                    num_features: int = NUM_FEATURES, min_doc_freq: int = 0,
                    label_col: str = "label") -> TextCategoryModel:
     """Fit hashing, IDF and naive Bayes on rows that carry ``words``.
 
-    The training rows are persisted for the two passes (IDF, then the
-    per-class sums) and released afterwards.
+    The training rows are persisted for their passes (labels, IDF, class
+    sums) and released afterwards.  Naive Bayes is fitted on one weighted
+    row per class built by :func:`class_sums`.
     """
     train = train_words.select("words", F.col(label_col).alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = class_labels(train, "label")
         codec = LabelCodec(labels)
         indexed = train.withColumn("_label_index", codec.index("label"))
-        pipeline = text_pipeline(smoothing, num_features, min_doc_freq).fit(indexed)
+        hashing, idf, nb = text_pipeline(smoothing, num_features, min_doc_freq).getStages()
+        tf = hashing.transform(indexed)
+        idf_model = idf.fit(tf)
+        per_class = class_sums(idf_model.transform(tf), labels, num_features)
+        nb_model = nb.copy().setWeightCol("_weight").fit(per_class)
     finally:
         train.unpersist()
     params = {"smoothing": smoothing, "num_features": num_features, "min_doc_freq": min_doc_freq}
-    return TextCategoryModel(segmenter, pipeline, labels, params)
+    return TextCategoryModel(segmenter, PipelineModel(stages=[hashing, idf_model, nb_model]), labels, params)
 
 
 def fit_text_model_on_text(train: DataFrame, segmenter: Segmenter, text_col: str = "text",
