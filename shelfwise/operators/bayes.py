@@ -30,7 +30,8 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -243,40 +244,49 @@ def class_sums(features: DataFrame, labels: list[int], num_features: int, featur
     counts = features.groupBy(label_col).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
     # At most num_features entries per class: bounded by the model, not the rows.
     per_class = sums.groupBy(label_col).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("bucket").cast("int"), "w"))).alias("_w")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(num_features - 1)),
-        lambda i: F.coalesce(F.element_at(F.col("_w"), i), F.lit(0.0)) / F.col("_weight"),
+        F.array_sort(F.collect_list(F.struct(F.col("bucket").cast("int").alias("i"), F.col("w").alias("v"))))
+        .alias("_entries")
     )
+    mean_vector = _mean_vector_udf(num_features)
     return counts.join(per_class, label_col, "left").select(
-        label_col, "_weight", array_to_vector(F.coalesce(dense, F.array_repeat(F.lit(0.0), num_features))).alias(
-            features_col
-        )
+        label_col, "_weight", mean_vector(F.col("_entries"), F.col("_weight")).alias(features_col)
     )
 
 
+def _mean_vector_udf(num_features: int):
+    """Build one sparse vector per class (one call per class, not per row)."""
+
+    def build(entries, weight):
+        entries = entries or []
+        return SparseVector(num_features, [e["i"] for e in entries], [e["v"] / weight for e in entries])
+
+    return F.udf(build, VectorUDT())
+
+
 def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: float = 1.0,
                    num_features: int = NUM_FEATURES, min_doc_freq: int = 0,
                    label_col: str = "label") -> TextCategoryModel:
     """Fit hashing, IDF and naive Bayes on rows that carry ``words``.
 
-    The training rows are persisted for their passes (labels, IDF, class
-    sums) and released afterwards.  Naive Bayes is fitted on one weighted
-    row per class built by :func:`class_sums`.
+    The hashed term counts of the training rows are persisted for their
+    passes (labels, IDF, class sums) and released afterwards.  Naive Bayes
+    is fitted on one weighted row per class built by :func:`class_sums`.
     """
-    train = train_words.select("words", F.col(label_col).alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    hashing, idf, nb = text_pipeline(smoothing, num_features, min_doc_freq).getStages()
+    # Hashed term counts are the one input of every pass; keep them, not the words.
+    tf = hashing.transform(train_words.select("words", F.col(label_col).alias("label"))).select("_tf", "label")
+    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    per_class = None
     try:
-        labels = class_labels(train, "label")
-        codec = LabelCodec(labels)
-        indexed = train.withColumn("_label_index", codec.index("label"))
-        hashing, idf, nb = text_pipeline(smoothing, num_features, min_doc_freq).getStages()
-        tf = hashing.transform(indexed)
+        labels = class_labels(tf, "label")
         idf_model = idf.fit(tf)
-        per_class = class_sums(idf_model.transform(tf), labels, num_features)
+        indexed = idf_model.transform(tf.withColumn("_label_index", LabelCodec(labels).index("label")))
+        per_class = class_sums(indexed, labels, num_features).persist(StorageLevel.MEMORY_AND_DISK)
         nb_model = nb.copy().setWeightCol("_weight").fit(per_class)
     finally:
-        train.unpersist()
+        tf.unpersist()
+        if per_class is not None:
+            per_class.unpersist()
     params = {"smoothing": smoothing, "num_features": num_features, "min_doc_freq": min_doc_freq}
     return TextCategoryModel(segmenter, PipelineModel(stages=[hashing, idf_model, nb_model]), labels, params)
 
