@@ -137,13 +137,23 @@ class BareClassifier:
 
 
 def fit_bare_classifier(train: DataFrame, features_col: str = "features", label_col: str = "label",
-                        smoothing: float = 1.0) -> BareClassifier:
-    labels = class_labels(train, label_col)
-    codec = LabelCodec(labels)
-    indexed = train.withColumn("_label_index", codec.index(label_col))
-    nb = NaiveBayes(featuresCol=features_col, labelCol="_label_index", smoothing=smoothing,
-                    modelType="multinomial")
-    return BareClassifier(nb.fit(indexed), labels)
+                        smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> BareClassifier:
+    """Fit naive Bayes on rows carrying a feature vector and a label value."""
+    rows = train.select(F.col(features_col).alias("_features"), F.col(label_col).alias("label"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    per_class = None
+    try:
+        labels = class_labels(rows, "label")
+        indexed = rows.withColumn("_label_index", LabelCodec(labels).index("label"))
+        per_class = class_sums(indexed, labels, num_features).persist(StorageLevel.MEMORY_AND_DISK)
+        nb = NaiveBayes(featuresCol="_features", labelCol="_label_index", weightCol="_weight",
+                        smoothing=smoothing, modelType="multinomial")
+        model = nb.fit(per_class)
+    finally:
+        rows.unpersist()
+        if per_class is not None:
+            per_class.unpersist()
+    return BareClassifier(model, labels)
 
 
 def add_words(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
