@@ -35,6 +35,7 @@ from shelfwise.plans.workspace import fresh_path, output_path
 from shelfwise.sources.corpus import AL_FOLDER, LABEL_FIRST_FOLDER, parse_label_first, parse_unlabeled
 from shelfwise.sources.lines import lines_under
 from shelfwise.sources.sinks import read_results, write_results
+from shelfwise.streaming.exports import categorize_lines
 
 log = logging.getLogger(__name__)
 
@@ -311,3 +312,16 @@ def score_with_batch_idf(spark: SparkSession, folder: str) -> DataFrame:
     export = fresh_path(spark, folder, "exports", "batch_idf_scores")
     write_results(pred, export)
     return read_results(spark, export, BATCH_SCHEMA)
+
+
+def score_catalog_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorise every accepted catalog line with the saved corpus text model.
+
+    The batch twin of the streaming categoriser: each line with tokens gets a
+    predicted leaf label and its probability, beside its recorded leaf code
+    and whether it is categorised.
+    """
+    path = output_path(spark, folder, "models", "catalog_scoring_model")
+    fit_corpus_model(spark, folder).model.save(path)
+    model = TextCategoryModel.load(spark, path)
+    return categorize_lines(inputs.catalog_lines(spark, folder), inputs.taxonomy(spark, folder), model)

@@ -81,16 +81,26 @@ def start_categorize_stream(spark: SparkSession, source: str, taxonomy: DataFram
     so disagreements and fill candidates can be read straight off the output.
     """
     lines = read_export_stream(spark, source, max_files_per_trigger)
-    accepted = label_leaf(parse_catalog(lines), taxonomy).withColumn("text", product_text())
-    scored = model.transform(accepted, "text").select(
-        "file_name", "line_no", "id", "label", "predicted_label", is_categorized("cat3").alias("categorized")
-    )
+    scored = categorize_lines(lines, taxonomy, model).drop("probability")
     return [
         _append(scored, targets.output, f"{targets.checkpoint}/predictions", available_now),
         start_quarantine(lines, targets, available_now),
     ]
 
 
+def categorize_lines(lines: DataFrame, taxonomy: DataFrame, model: TextCategoryModel) -> DataFrame:
+    """Predict every accepted export line whose product text has tokens.
+
+    Works the same on a batch and on a stream of lines: each row keeps its
+    own leaf code and whether it is categorised next to the prediction.
+    """
+    accepted = label_leaf(parse_catalog(lines), taxonomy).withColumn("text", product_text())
+    return model.transform(accepted, "text").select(
+        "file_name", "line_no", "id", "label", "predicted_label", "probability",
+        is_categorized("cat3").alias("categorized"),
+    )
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for ``availableNow`` queries to drain their input and stop."""
     for q in queries:
