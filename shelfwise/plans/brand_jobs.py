@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import normalize_term
+from shelfwise.functions.text import FULL_WIDTH, HALF_WIDTH, normalize_term
 from shelfwise.operators.brands import brand_dictionary, brand_terms, split_brand_aliases
 from shelfwise.plans import inputs
 from shelfwise.plans.workspace import output_path
@@ -49,6 +49,9 @@ def extend_lexicon_with_brands(spark: SparkSession, folder: str) -> DataFrame:
     return missing
 
 
+FULL_WIDTH_SQL = FULL_WIDTH
+HALF_WIDTH_SQL = HALF_WIDTH.replace("'", "''")
+
 # Reference SQL (DuckDB dialect): aliases split on 、 when present, else on /;
 # separators at the end dropped first; an empty value is one empty alias.
 BRAND_ALIASES_SQL = r"""
@@ -77,3 +80,16 @@ SELECT term, count(*) AS lines
 FROM (SELECT unnest(list_distinct(aliases)) AS term FROM aliased)
 GROUP BY term
 """
+
+# Aliases normalised like dictionary terms, minus the word terms of the lexicon.
+EXTEND_LEXICON_WITH_BRANDS_SQL = BRAND_ALIASES_SQL + """, normalised AS (
+  SELECT DISTINCT regexp_replace(lower(translate(alias, '""" + FULL_WIDTH_SQL + "', '" + HALF_WIDTH_SQL + r"""')),
+                                 '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS term
+  FROM (SELECT unnest(aliases) AS alias FROM aliased)
+), words AS (
+  SELECT DISTINCT regexp_replace(lower(translate(value, '""" + FULL_WIDTH_SQL + "', '" + HALF_WIDTH_SQL + r"""')),
+                                 '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS term
+  FROM lexicon_lines WHERE file_name LIKE 'dict/words/%'
+)
+SELECT term FROM normalised WHERE term <> '' AND term NOT IN (SELECT term FROM words)
+"""

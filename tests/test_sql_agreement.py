@@ -34,6 +34,7 @@ CASES = [
     (b.build_brand_dictionary, b.BUILD_BRAND_DICTIONARY_SQL),
     (b.write_brand_term_list, b.WRITE_TERM_LIST_SQL),
     (b.brand_alias_counts, b.BRAND_TERMS_SQL),
+    (b.extend_lexicon_with_brands, b.EXTEND_LEXICON_WITH_BRANDS_SQL),
     (k.union_corpus_lines, k.UNION_CORPORA_SQL),
     (k.parse_labeled_lines, k.PARSE_LABELED_LINES_SQL),
     (k.parse_label_first_lines, k.PARSE_LABEL_FIRST_LINES_SQL),
