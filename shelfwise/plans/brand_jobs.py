@@ -52,7 +52,7 @@ def extend_lexicon_with_brands(spark: SparkSession, folder: str) -> DataFrame:
 FULL_WIDTH_SQL = FULL_WIDTH
 HALF_WIDTH_SQL = HALF_WIDTH.replace("'", "''")
 
-# Reference SQL (DuckDB dialect): aliases split on 、 when present, else on /;
+# The same results stated in SQL (DuckDB dialect): aliases split on 、 when present, else on /;
 # separators at the end dropped first; an empty value is one empty alias.
 BRAND_ALIASES_SQL = r"""
 WITH aliased AS (

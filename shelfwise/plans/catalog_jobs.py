@@ -255,7 +255,7 @@ def approx_distinct_products_per_brand(spark: SparkSession, folder: str) -> Data
     return accepted.groupBy("brand").agg(F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_ids"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the input tables.
 # Lines split like the Spark jobs: tabs at the end removed, then every tab.
 CATALOG_FIELDS_SQL = r"""
 WITH split_lines AS (

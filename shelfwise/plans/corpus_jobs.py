@@ -237,7 +237,7 @@ def approx_frequent_terms(spark: SparkSession, folder: str, support: float = 0.0
 
 
 
-# Reference SQL (DuckDB dialect) over views named after the input tables.
+# The same results stated in SQL (DuckDB dialect) over views named after the input tables.
 # Corpus lines split at every separator after separators at the end are
 # removed; labels are an optional sign and ASCII digits within 32 bits.
 CORPUS_SPLIT_SQL = r"""
