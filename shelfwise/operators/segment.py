@@ -25,7 +25,6 @@ is collected, and it is never derived from the rows being segmented.
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 from collections.abc import Iterable
 
@@ -50,19 +49,37 @@ JAVA_HAN = r"\p{IsHan}"
 # Trie nodes with more children than this are split by code-point range.
 DISPATCH_FANOUT = 16
 
-_HAN = regex.compile(r"\p{Han}")
 _END = ""
 
 
-@functools.lru_cache(maxsize=65536)
-def is_han(ch: str) -> bool:
-    return _HAN.match(ch) is not None
+def _character_classes():
+    """Han and run-character tests, built inside a closure.
 
+    Functions made here (and the segmenter below) are shipped to Python
+    workers by value, so executors need no copy of this package to run the
+    large-dictionary path.
+    """
+    han = regex.compile(r"\p{Han}")
+    han_cache: dict = {}
+    run_cache: dict = {}
+
+    def is_han(ch: str) -> bool:
+        hit = han_cache.get(ch)
+        if hit is None:
+            hit = han_cache[ch] = han.match(ch) is not None
+        return hit
+
+    def is_run_char(ch: str) -> bool:
+        hit = run_cache.get(ch)
+        if hit is None:
+            cat = unicodedata.category(ch)
+            hit = run_cache[ch] = (cat[0] == "L" or cat == "Nd") and not is_han(ch)
+        return hit
+
+    return is_han, is_run_char
 
-@functools.lru_cache(maxsize=65536)
-def is_run_char(ch: str) -> bool:
-    cat = unicodedata.category(ch)
-    return (cat[0] == "L" or cat == "Nd") and not is_han(ch)
+
+is_han, is_run_char = _character_classes()
 
 
 def _java_escape(ch: str) -> str:
@@ -129,38 +146,47 @@ def trie_regex(terms: Iterable[str]) -> str:
     return "|".join(parts)
 
 
-def segment_python(text: str | None, trie: dict) -> list[str]:
-    """Forward maximum matching over one normalised string (Python path)."""
-    if not text:
-        return []
-    out: list[str] = []
-    i, n = 0, len(text)
-    while i < n:
-        node, j, best = trie, i, -1
-        while j < n:
-            node = node.get(text[j])
-            if node is None:
-                break
-            j += 1
-            if _END in node and not (j < n and is_run_char(text[j - 1]) and is_run_char(text[j])):
-                best = j
-        if best > i:
-            out.append(text[i:best])
-            i = best
-            continue
-        ch = text[i]
-        if is_run_char(ch):
-            j = i + 1
-            while j < n and is_run_char(text[j]):
+def _forward_maximum_matcher():
+    is_han_, is_run = _character_classes()
+    end_mark = _END
+
+    def segment(text: str | None, trie: dict) -> list[str]:
+        """Forward maximum matching over one normalised string (Python path)."""
+        if not text:
+            return []
+        out: list[str] = []
+        i, n = 0, len(text)
+        while i < n:
+            node, j, best = trie, i, -1
+            while j < n:
+                node = node.get(text[j])
+                if node is None:
+                    break
                 j += 1
-            out.append(text[i:j])
-            i = j
-        elif is_han(ch):
-            out.append(ch)
-            i += 1
-        else:
-            i += 1
-    return out
+                if end_mark in node and not (j < n and is_run(text[j - 1]) and is_run(text[j])):
+                    best = j
+            if best > i:
+                out.append(text[i:best])
+                i = best
+                continue
+            ch = text[i]
+            if is_run(ch):
+                j = i + 1
+                while j < n and is_run(text[j]):
+                    j += 1
+                out.append(text[i:j])
+                i = j
+            elif is_han_(ch):
+                out.append(ch)
+                i += 1
+            else:
+                i += 1
+        return out
+
+    return segment
+
+
+segment_python = _forward_maximum_matcher()
 
 
 class Segmenter:
