@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
 HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
 
-# Characters U+0000..U+0020 at either end of a string (what a C-style trim
-# removes).  \z is used instead of $ because $ also matches before a final
-# line terminator.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000..U+0020: what a C-style trim removes from both ends.
+CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
+_REGEX_SPECIAL = set("\\^$.|?*+()[]{}")
 
 
 def col_of(c: str | Column) -> Column:
@@ -30,7 +29,7 @@ def strip_control(c: str | Column) -> Column:
     Spark's ``trim`` removes spaces only; this also removes tabs, carriage
     returns and other control characters, but keeps U+3000 and U+00A0.
     """
-    return F.regexp_replace(col_of(c), _CONTROL_EDGES, "")
+    return F.btrim(col_of(c), F.lit(CONTROL_CHARS))
 
 
 def fold_full_width(c: str | Column) -> Column:
@@ -55,7 +54,14 @@ def split_fields(c: str | Column, separator_regex: str) -> Column:
     it where only "enough fields" matters.  Being one unconditional
     expression, Spark computes it once per row however many fields are read.
     """
-    return F.split(F.regexp_replace(col_of(c), f"(?:{separator_regex})+\\z", ""), separator_regex, -1)
+    value = col_of(c)
+    if len(separator_regex) == 1 and separator_regex not in _REGEX_SPECIAL:
+        # A one-character separator: a plain right trim, no regex needed.
+        trimmed = F.rtrim(value, F.lit(separator_regex))
+    else:
+        # \z, not $: $ also matches before a final line terminator.
+        trimmed = F.regexp_replace(value, f"(?:{separator_regex})+\\z", "")
+    return F.split(trimmed, separator_regex, -1)
 
 
 def split_keep_inner(c: str | Column, separator_regex: str) -> Column:
