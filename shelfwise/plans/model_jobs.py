@@ -182,7 +182,8 @@ def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID,
     class missing from the inner part counts as a miss instead of failing.
     """
     spark = train_rows.sparkSession
-    rows = train_rows.withColumn("_inner", keyed_side(key, TUNE_SEED, TUNE_TRAIN_PERCENT))
+    # Only the words, labels and inner side are kept across the grid fits.
+    rows = train_rows.select("words", "label", keyed_side(key, TUNE_SEED, TUNE_TRAIN_PERCENT).alias("_inner"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_part = rows.where(F.col("_inner") == "train")
