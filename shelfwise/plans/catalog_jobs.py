@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strip_control
@@ -169,10 +170,12 @@ def leaf_names(spark: SparkSession, folder: str) -> DataFrame:
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the leaf corpus per label, with the leaf name and share."""
     per_label = leaf_training_corpus(spark, folder).groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per label: the total over this small table needs no shuffle of data rows.
-    total = F.sum("rows").over(Window.partitionBy())
+    per_label = per_label.persist(StorageLevel.MEMORY_AND_DISK)
+    # A single number over the per-label table (one row per label).
+    total = per_label.agg(F.sum("rows")).collect()[0][0] or 0
     named = lookup_join(per_label, leaf_names(spark, folder), "label")
-    return named.select("label", "category", "rows", (F.col("rows") / total).alias("share"))
+    share = F.col("rows") / F.lit(float(total)) if total else F.lit(0.0)
+    return named.select("label", "category", "rows", share.alias("share"))
 
 
 def _id_lines(spark: SparkSession, folder: str) -> DataFrame:
