@@ -122,3 +122,17 @@ def test_stream_categorize_exports(spark, tmp_path):
     assert got.count() == accepted.count()
     assert got.where(~F.col("categorized")).count() == accepted.where(F.col("cat3") == "null").count()
     assert set(got.columns) == {"file_name", "line_no", "id", "label", "predicted_label", "categorized"}
+
+
+def test_dictionary_files_load_as_plain_text(spark, tmp_path):
+    from shelfwise.sources.lexicon import load_dictionary_files
+
+    words = tmp_path / "words.dic"
+    stops = tmp_path / "stop.dic"
+    # Dictionary lines made up for the test: duplicates, padding, full-width
+    # letters, regex characters and a lone quote.
+    words.write_text("奶粉\n奶粉\n\tＡｃｍｅ \nc++\nx.*\n\"quoted\n\n  \nBlue River\n", encoding="utf-8")
+    stops.write_text("the\n了\n", encoding="utf-8")
+    got = {(r.term, r.kind) for r in load_dictionary_files(spark, [str(words)], [str(stops)]).collect()}
+    assert got == {("奶粉", "word"), ("acme", "word"), ("c++", "word"), ("x.*", "word"), ('"quoted', "word"),
+                   ("blue river", "word"), ("the", "stop"), ("了", "stop")}
