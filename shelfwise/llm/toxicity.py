@@ -8,6 +8,7 @@ that it contains.  The sum of weights is set against the length of the text.
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -50,6 +51,12 @@ class Lexicon:
         return x / (x + self.middle)
 
 
+@F.pandas_udf("array<string>")
+def beginnings(texts: pd.Series) -> pd.Series:
+    """The distinct beginnings of 3 to 12 letters of each folded text's words."""
+    return texts.map(lambda t: list({w[:n] for w in set(t.split()) for n in range(3, min(len(w), 12) + 1)}))
+
+
 def densities(weights: dict[str, float]):
     """A column function giving each folded text's :func:`density`."""
 
@@ -95,21 +102,17 @@ def fit_lexicon(
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
     by = F.xxhash64(F.lit(seed), "text")
     sample = rows.where("toxic = 0").orderBy(by).limit(most).unionByName(rows.where("toxic = 1").orderBy(by).limit(most))
-    sample = sample.select("toxic", by.alias("doc"), folded(F.col("text")).alias("words")).dropDuplicates(["doc"]).persist()
+    sample = sample.select("toxic", by.alias("doc"), folded(F.col("text")).alias("words")).dropDuplicates(["doc"])
+    # Few bytes but much work: without a number, Spark would leave it all to one task.
+    sample = sample.repartition(4 * labelled.sparkSession.sparkContext.defaultParallelism).persist()
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    starts = F.transform(
-        F.array_distinct(F.split(F.trim("words"), " ")),
-        lambda w: F.transform(F.sequence(F.lit(3), F.greatest(F.lit(3), F.least(F.length(w), F.lit(12)))), lambda k: F.substring(w, F.lit(1), k)),
-    )
-    terms = (
-        sample.select("toxic", "doc", F.explode(F.array_distinct(F.flatten(starts))).alias("term"))
-        .where("length(term) >= 3")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"), F.collect_set(F.when(F.col("toxic") == 1, F.col("doc"))).alias("docs"))
-    )
-    least = max(3, n.get(1, 0) // 400)
+    terms = sample.select("toxic", "doc", F.explode(beginnings("words")).alias("term"))
+    least = max(3, n.get(1, 0) // 100)
     weight = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
-    found = terms.withColumn("weight", weight).where((F.col("bad") >= least) & (F.col("weight") >= 2)).collect()
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    counts = counts.where(F.col("bad") >= least).select("term", weight.alias("weight")).where("weight >= 3").persist()
+    found = terms.where("toxic = 1").join(F.broadcast(counts), "term").groupBy("term", "weight").agg(F.collect_list("doc").alias("docs")).collect()
+    counts.unpersist()
     weights = cover({r.term: (r.weight, set(r.docs)) for r in found}, least)
     weights = {" " + t: w for t, w in weights.items()} | {folded_phrase(e): 0.0 for e in exceptions}
     known = [(r.x, r.toxic) for r in sample.select(densities(weights)("words").alias("x"), "toxic").collect()]
@@ -118,19 +121,34 @@ def fit_lexicon(
 
 
 def cover(terms: dict[str, tuple[float, set]], least: int, times: int = 3) -> dict[str, float]:
-    """Terms that together explain the most texts; of nested ones only one, the longest of equals."""
+    """Terms that together explain the most texts, none the beginning of another.
+
+    A text counts until ``times`` terms explain it; a term must explain
+    ``least`` such texts.  A term grows while nearly all of its texts have it
+    with one more letter, so a whole word isn't cut down to a chance beginning.
+    """
     chosen: dict[str, float] = {}
     seen: dict = defaultdict(int)
-    left = dict(terms)
-    while left:
-        gain = {t: sum(seen[d] < times for d in docs) for t, (_, docs) in left.items()}
-        best = max(left, key=lambda t: (gain[t] * left[t][0], len(t), t))
-        if gain[best] < least:
-            break
-        chosen[best] = left[best][0]
-        for d in left[best][1]:
+    longer = defaultdict(list)
+    for term in terms:
+        longer[term[:-1]].append(term)
+    # What a term adds only shrinks, so an entry that still leads when counted anew is the best.
+    queue = [(-len(docs) * weight, term) for term, (weight, docs) in terms.items()]
+    heapq.heapify(queue)
+    while queue:
+        _, term = heapq.heappop(queue)
+        weight, docs = terms[term]
+        gain = sum(seen[d] < times for d in docs)
+        if gain < least or any(term.startswith(c) or c.startswith(term) for c in chosen):
+            continue
+        if queue and -gain * weight > queue[0][0]:
+            heapq.heappush(queue, (-gain * weight, term))
+            continue
+        while more := [t for t in longer[term] if len(terms[t][1]) >= 0.95 * len(docs)]:
+            term = more[0]
+        chosen[term] = terms[term][0]
+        for d in docs:
             seen[d] += 1
-        left = {t: x for t, x in left.items() if gain[t] >= least and not t.startswith(best) and not best.startswith(t)}
     return chosen
 
 
