@@ -1,9 +1,10 @@
 """Token ids of a corpus in Arrow files that are read by position.
 
-A file is an Arrow stream with a footer.  Its batches have two columns of
-fixed-size lists: ``ids``, the token ids of equally long sequences, and
-``mask``, 1 for a token, 2 for the last of a document, and 0 for the filling of
-the file's last sequence.  Mapped into memory, any sequence is read in place.
+A file is an Arrow stream with a footer.  Its batches have three columns of
+fixed-size lists: ``ids``, the token ids of equally long sequences, and two
+masks of bits, ``mask``, which is unset for the filling of the file's last
+sequence, and ``ends``, which is set for the last token of a document.
+Mapped into memory, any sequence is read in place.
 """
 
 from __future__ import annotations
@@ -101,40 +102,39 @@ class SequenceWriter:
 
     def __init__(self, sink, length: int, width: str):
         self.length, self.type = length, pa.from_numpy_dtype(width)
-        self.schema = pa.schema([("ids", pa.list_(self.type, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(self.type, length)), ("mask", pa.list_(pa.bool_(), length)), ("ends", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
-        self.ids, self.mask, self.held = [], [], 0
+        self.parts, self.held = [], 0
 
-    def add(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        self.ids.append(ids.astype(self.type.to_pandas_dtype()))
-        self.mask.append(mask)
+    def add(self, ids: np.ndarray, mask: np.ndarray, ends: np.ndarray) -> None:
+        self.parts.append((ids.astype(self.type.to_pandas_dtype()), mask, ends))
         self.held += len(ids)
         if self.held >= LEAST_SEQUENCES * self.length:
             self._write(self.held // self.length * self.length)
 
     def _write(self, n: int) -> None:
-        ids, mask = np.concatenate(self.ids), np.concatenate(self.mask)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[:n]), self.length) for x in (ids, mask)]
+        whole = [np.concatenate(x) for x in zip(*self.parts)]
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x[:n]), self.length) for x in whole]
         self.file.write_batch(pa.record_batch(columns, schema=self.schema))
-        self.ids, self.mask, self.held = [ids[n:]], [mask[n:]], len(ids) - n
+        self.parts, self.held = [tuple(x[n:] for x in whole)], self.held - n
 
     def close(self) -> None:
         if self.held:
             rest = -self.held % self.length
-            self.add(np.zeros(rest, self.type.to_pandas_dtype()), np.zeros(rest, np.uint8))
+            self.add(np.zeros(rest, np.uint32), np.zeros(rest, bool), np.zeros(rest, bool))
         if self.held:
             self._write(self.held)
         self.file.close()
 
 
 def write_tokens(
-    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = 2048, end: int = 0, folder: str | None = None
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = 2048, end: int = 0, file_bytes: int = 64_000_000, folder: str | None = None
 ) -> DataFrame:
     """Write the corpus' token ids in ascending order of ``key``; return the files' index.
 
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers
     library, the same on all executors.  Every document is followed by the id
-    ``end``.  ``folder`` lies in a store that all executors reach; the default
+    ``end``.  A file holds about ``file_bytes`` of text.  ``folder`` lies in a store that all executors reach; the default
     is a new one in the shared folder.
 
     The index has a row per document: ``key``, ``file``, ``place`` (its number in the
@@ -145,14 +145,15 @@ def write_tokens(
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = rows.repartitionByRange(F.asc_nulls_first("key")).sortWithinPartitions(F.asc_nulls_first("key"), F.xxhash64("text"))
+    files = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // file_bytes
+    rows = rows.repartitionByRange(files, F.asc_nulls_first("key")).sortWithinPartitions(F.asc_nulls_first("key"), F.xxhash64("text"))
     kind = dict(rows.dtypes)["key"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, out, place, start = None, None, 0, 0
         store, path = _store(folder)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 4_000_000):
                 if encoder is None:
                     encoder = Encoder(tokenizer)
                     store.create_dir(path)
@@ -163,10 +164,10 @@ def write_tokens(
                 ids, sizes = encoder.encode(part.column("text"))
                 last = np.cumsum(sizes + 1) - 1
                 row = np.full(len(ids) + len(sizes), end, np.uint32)
-                mask = np.ones(len(row), np.uint8)
-                mask[last] = 2
-                row[mask == 1] = ids
-                out.add(row, mask)
+                ends = np.zeros(len(row), bool)
+                ends[last] = True
+                row[~ends] = ids
+                out.add(row, np.ones(len(row), bool), ends)
                 n = part.num_rows
                 yield pa.record_batch(
                     [part.column("key"), pa.array([name] * n), pa.array(np.arange(place, place + n)), pa.array(last - sizes + start), pa.array(sizes + 1)],
@@ -220,13 +221,13 @@ def documents_of(file: str) -> Iterator[tuple[int, int, int]]:
         start, size, crc = 0, 0, 0
         for i in range(batches.num_record_batches):
             batch = batches.get_batch(i)
-            ids, mask = (batch.column(c).flatten().to_numpy() for c in ("ids", "mask"))
+            ids, mask, ends = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask", "ends"))
             ids, begin = ids.astype("<u4"), 0
-            for last in np.flatnonzero(mask == 2) + 1:
+            for last in np.flatnonzero(ends) + 1:
                 size, crc = size + int(last - begin), zlib.crc32(ids[begin:last], crc)
                 yield start, size, crc
                 start, size, crc, begin = start + size, 0, 0, int(last)
-            rest = ids[begin:][mask[begin:] > 0]
+            rest = ids[begin:][mask[begin:]]
             size, crc = size + len(rest), zlib.crc32(rest, crc)
 
 
@@ -237,6 +238,6 @@ def sequence(file: str, number: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(batches.num_record_batches):
         batch = batches.get_batch(i)
         if number < batch.num_rows:
-            return tuple(batch.column(c)[number].values.to_numpy() for c in ("ids", "mask"))
+            return tuple(batch.column(c)[number].values.to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
         number -= batch.num_rows
     raise IndexError(number)
