@@ -120,7 +120,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 def _linked(least: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text_a", 4_000_000):
+            for part in slices(batch, "text_a"):
                 (runs_a, at_a), (runs_b, at_b) = (labelled_runs(*word_codes(part.column(c))) for c in ("text_a", "text_b"))
                 linked = [
                     similarity(runs_a[at_a[i] : at_a[i + 1]], runs_b[at_b[i] : at_b[i + 1]], least) >= least

@@ -55,46 +55,47 @@ class Mix:
     block: int
 
     def words_taken(self) -> DataFrame:
-        """One row per document: its columns and ``taken``, the words that the mix takes from it."""
+        """One row per document: its carried columns, ``_size`` in words, its source's
+        ``_source_size`` and ``_target``, and ``_taken``, the words that the mix takes."""
         parts = self.placed.withColumn("_block", F.explode_outer(self._blocks()))
         times = self.draws.groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("_times"))
         words = F.least(F.col("_start") + F.col("_size"), (F.col("_block") + 1) * self.block) - F.greatest(
             F.col("_start"), F.col("_block") * self.block
         )
-        own = [c for c in self.placed.columns if not c.startswith("_")]
         return (
             parts.join(times, ["_source", "_block"], "left")
-            .groupBy("_source", "_rank", "_size", "_source_size", "_target", *own)
+            .groupBy("_source", "_rank", "_carried", "_size", "_source_size", "_target")
             .agg(F.sum(F.coalesce(words * F.col("_times"), F.lit(0))).cast("long").alias("_taken"))
+            .select("_carried.*", "_size", "_source_size", "_target", "_taken")
         )
 
     def passages(self, text: str = "text") -> DataFrame:
         """The mixed corpus: for each slot, the passages of its block, one row per document in it.
 
-        Columns are those of the documents, with ``text`` cut to the passage,
-        and ``_shard`` and ``_slot``.  A document inside one block stays as it
+        Columns are the carried ones, with ``text`` cut to the passage, in no
+        set order; ``draws`` has the slots of each block.  A document inside one block stays as it
         is.  Where a text is cut, white space goes with the word after it.
         """
-        words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+        full = F.col("_carried")[text]
+        words = F.regexp_extract_all(full, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
         first = F.col("_start")
 
-        def passage(block: Column) -> Column:
+        def passage(block: Column, words: Column) -> Column:
             start = F.greatest(block * self.block - first, F.lit(0).cast("long"))
             end = F.least((block + 1) * self.block - first, F.col("_size"))
-            cut = F.array_join(F.slice(F.col("_words"), (start + 1).cast("int"), (end - start).cast("int")), "")
-            return F.struct(block.alias("_block"), F.when(F.size(self._blocks()) == 1, F.col(text)).otherwise(cut).alias("_text"))
+            cut = F.array_join(F.slice(words, (start + 1).cast("int"), (end - start).cast("int")), "")
+            return F.struct(block.alias("_block"), F.when(F.size(self._blocks()) == 1, full).otherwise(cut).alias("_text"))
 
         whole = F.size(self._blocks()) == 1
+        names = self.placed.schema["_carried"].dataType.names
         parts = (
             self.placed.where(F.col("_size") > 0)
-            .withColumn("_words", F.when(~whole, words))
-            .withColumn("_parts", F.transform(self._blocks(), passage))
-            .drop("_words", text)
-            .select("*", F.inline("_parts"))
-            .drop("_parts")
+            # A list of one list: bound to a name there, the words are split once for all blocks.
+            .withColumn("_parts", F.flatten(F.transform(F.array(F.when(~whole, words)), lambda w: F.transform(self._blocks(), lambda b: passage(b, w)))))
+            .select("_source", F.col("_carried").dropFields(text).alias("_carried") if len(names) > 1 else F.lit(0).alias("_carried"), F.inline("_parts"))
         )
-        own = [F.col("_text").alias(text) if c == text else F.col(c) for c in self.placed.columns if not c.startswith("_")]
-        return parts.join(self.draws, ["_source", "_block"]).select(*own, "_shard", "_slot")
+        own = [F.col("_text").alias(c) if c == text else F.col("_carried")[c].alias(c) for c in names]
+        return parts.join(self.draws, ["_source", "_block"]).select(*own)
 
     def _blocks(self) -> Column:
         """Indexes of the blocks that a document's words lie in; none for no words."""
@@ -128,24 +129,23 @@ def mix_sources(
     mix.  The same rows and seed always give the same mix.
     """
     spark = docs.sparkSession
-    kept = list(dict.fromkeys([*carry, "source"]))
-    sized = docs.select(*kept, word_count(F.col(text)).alias("_size"), F.xxhash64(text).alias("_hash"))
+    row = F.struct(*carry).alias("_carried")
+    sized = docs.select(row, F.col("source").alias("_origin"), word_count(F.col(text)).alias("_size"), F.xxhash64(text).alias("_hash"))
     if text not in carry:
         sized = stored(sized, "mix-sizes")
-    totals = sized.groupBy("source").agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("rows"))
-    found = totals.orderBy(F.asc_nulls_last("source")).collect()
+    totals = sized.groupBy("_origin").agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("rows"))
+    found = totals.orderBy(F.asc_nulls_last("_origin")).collect()
     sizes = [r.words for r in found]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(found))], share, repeats)
     blocks = [-(-n // block) for n in sizes]
     slots = [min(repeats * b, round(t * b / n)) if n else 0 for t, b, n in zip(targets, blocks, sizes)]
     recipe = literal_table(
         spark,
-        [(r.source, i, sizes[i], targets[i]) for i, r in enumerate(found)],
+        [(r._origin, i, sizes[i], targets[i]) for i, r in enumerate(found)],
         "_name string, _source int, _source_size long, _target double",
     )
-    known = sized.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
-    order = ["_hash", *[c for c in carry if c != text], "_size"]
-    placed = running_totals(known, "_source", order, "_size", sum(r.rows for r in found)).drop("_hash")
+    known = sized.join(F.broadcast(recipe), F.col("_origin").eqNullSafe(F.col("_name"))).drop("_name", "_origin")
+    placed = running_totals(known, "_source", ["_hash", "_carried"], "_size", sum(r.rows for r in found)).drop("_hash")
     return Mix(placed, _draws(spark, slots, blocks, shard_slots, seed), block)
 
 
@@ -180,9 +180,9 @@ def _draws(spark, slots: list[int], blocks: list[int], shard_slots: int, seed: i
         ).alias("_earlier"),
     )
     numbered = (
-        drawn.withColumn("_row", F.expr("row_number() over (partition by _shard, _source order by _slot)"))
+        drawn.withColumn("_carried", F.expr("row_number() over (partition by _shard, _source order by _slot)"))
         .join(earlier, ["_shard", "_source"])
-        .select("_shard", "_slot", "_source", (F.col("_earlier") + F.col("_row") - 1).alias("_turn"))
+        .select("_shard", "_slot", "_source", (F.col("_earlier") + F.col("_carried") - 1).alias("_turn"))
     )
     drawn_by_source = {r._source: r.n for r in counts.groupBy("_source").agg(F.sum("_n").alias("n")).collect()}
     lacking, upto = [], 0

@@ -17,6 +17,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 #: Characters that pass for a Latin letter, and the letter: Cyrillic, Greek, digits and signs.
 #: i, l and 1 look alike, so they all become i.
@@ -51,7 +52,7 @@ class Lexicon:
         return x / (x + self.middle)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def beginnings(texts: pd.Series) -> pd.Series:
     """The distinct beginnings of 3 to 12 letters of each folded text's words."""
     return texts.map(lambda t: list({w[:n] for w in set(t.split()) for n in range(3, min(len(w), 12) + 1)}))

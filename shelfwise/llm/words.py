@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-NOT_WORD = re.compile(r"[\W_]+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
+BYTES = np.arange(256)
+SPACE = np.isin(BYTES, list(b" \t\n\v\f\r"))
+#: Bytes of plain words: ASCII letters and digits, and all of other scripts.
+LETTER = (BYTES >= 128) | np.array([chr(b).isalnum() for b in BYTES])
+POWERS = np.cumprod(np.full(1024, PRIME))
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``most`` bytes of text, and one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most
@@ -26,22 +28,25 @@ def slices(batch: pa.RecordBatch, column: str, most: int = 8_000_000) -> Iterato
 def word_codes(texts: pa.Array, plain: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words, and where each text's words begin (one more entry than texts).
 
-    Words stand between white space.  ``plain`` folds case and drops all but
-    letters and digits, and words without any.  Null texts have no words.
+    Words stand between ASCII white space.  ``plain`` folds case and drops
+    ASCII punctuation, and words of nothing else.  Null texts have no words.
     """
-    lists = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
-    starts = lists.offsets.to_numpy().astype(np.int64)
-    coded = lists.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
-    starts -= starts[0]
-    distinct = coded.dictionary.to_pylist()
-    if plain:
-        distinct = [NOT_WORD.sub("", w.lower()) for w in distinct]
-    hashes = pd.util.hash_array(np.array(distinct, dtype=object), categorize=False) if distinct else np.zeros(0, np.uint64)
-    at = coded.indices.to_numpy(zero_copy_only=False)
-    codes = hashes[at]
-    real = np.array([bool(w) for w in distinct], bool)[at]
-    before = np.concatenate([[0], np.cumsum(real)])
-    return codes[real], before[starts]
+    texts = pc.fill_null(texts, "")
+    texts = pc.utf8_lower(texts) if plain else texts
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = texts.buffers()[2]
+    data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data and len(texts) else np.zeros(0, np.uint8)
+    bounds -= bounds[0]
+    breaks = SPACE[data].astype(np.int32)
+    np.add.at(breaks, bounds[:-1][bounds[:-1] < len(data)], 1)
+    place = np.flatnonzero(LETTER[data] if plain else ~SPACE[data])
+    if not len(place):
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    word = np.cumsum(breaks, dtype=np.int32)[place]
+    first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+    inside = np.arange(len(place)) - np.repeat(first, np.diff(np.append(first, len(place))))
+    codes = np.add.reduceat((data[place] + np.uint64(1)) * POWERS[inside % len(POWERS)], first)
+    return mixed(codes), np.searchsorted(place[first], bounds)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
