@@ -53,10 +53,16 @@ class Mix:
     placed: DataFrame
     draws: DataFrame
     block: int
+    carry: list[str]
+
+    def _own(self) -> dict[str, str]:
+        """The carried columns' names, and those they have in ``placed``."""
+        return {name: f"_carried_{i}" for i, name in enumerate(self.carry)}
 
     def words_taken(self) -> DataFrame:
         """One row per document: its carried columns, ``_size`` in words, its source's
         ``_source_size`` and ``_target``, and ``_taken``, the words that the mix takes."""
+        own = self._own()
         parts = self.placed.withColumn("_block", F.explode_outer(self._blocks()))
         times = self.draws.groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("_times"))
         words = F.least(F.col("_start") + F.col("_size"), (F.col("_block") + 1) * self.block) - F.greatest(
@@ -64,9 +70,9 @@ class Mix:
         )
         return (
             parts.join(times, ["_source", "_block"], "left")
-            .groupBy("_source", "_rank", "_carried", "_size", "_source_size", "_target")
+            .groupBy("_source", "_rank", *own.values(), "_size", "_source_size", "_target")
             .agg(F.sum(F.coalesce(words * F.col("_times"), F.lit(0))).cast("long").alias("_taken"))
-            .select("_carried.*", "_size", "_source_size", "_target", "_taken")
+            .select(*[F.col(c).alias(name) for name, c in own.items()], "_size", "_source_size", "_target", "_taken")
         )
 
     def passages(self, text: str = "text") -> DataFrame:
@@ -76,7 +82,8 @@ class Mix:
         set order; ``draws`` has the slots of each block.  A document inside one block stays as it
         is.  Where a text is cut, white space goes with the word after it.
         """
-        full = F.col("_carried")[text]
+        own = self._own()
+        full = F.col(own.pop(text))
         words = F.regexp_extract_all(full, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
         first = F.col("_start")
 
@@ -87,15 +94,14 @@ class Mix:
             return F.struct(block.alias("_block"), F.when(F.size(self._blocks()) == 1, full).otherwise(cut).alias("_text"))
 
         whole = F.size(self._blocks()) == 1
-        names = self.placed.schema["_carried"].dataType.names
         parts = (
             self.placed.where(F.col("_size") > 0)
             # A list of one list: bound to a name there, the words are split once for all blocks.
             .withColumn("_parts", F.flatten(F.transform(F.array(F.when(~whole, words)), lambda w: F.transform(self._blocks(), lambda b: passage(b, w)))))
-            .select("_source", F.col("_carried").dropFields(text).alias("_carried") if len(names) > 1 else F.lit(0).alias("_carried"), F.inline("_parts"))
+            .select("_source", *own.values(), F.inline("_parts"))
         )
-        own = [F.col("_text").alias(c) if c == text else F.col("_carried")[c].alias(c) for c in names]
-        return parts.join(self.draws, ["_source", "_block"]).select(*own)
+        named = [F.col(own.get(c, "_text")).alias(c) for c in self.carry]
+        return parts.join(self.draws, ["_source", "_block"]).select(*named)
 
     def _blocks(self) -> Column:
         """Indexes of the blocks that a document's words lie in; none for no words."""
@@ -129,8 +135,8 @@ def mix_sources(
     mix.  The same rows and seed always give the same mix.
     """
     spark = docs.sparkSession
-    row = F.struct(*carry).alias("_carried")
-    sized = docs.select(row, F.col("source").alias("_origin"), word_count(F.col(text)).alias("_size"), F.xxhash64(text).alias("_hash"))
+    own = [f"_carried_{i}" for i in range(len(carry))]
+    sized = docs.select(*[F.col(c).alias(name) for c, name in zip(carry, own)], F.col("source").alias("_origin"), word_count(F.col(text)).alias("_size"), F.xxhash64(text).alias("_hash"))
     if text not in carry:
         sized = stored(sized, "mix-sizes")
     totals = sized.groupBy("_origin").agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("rows"))
@@ -145,8 +151,8 @@ def mix_sources(
         "_name string, _source int, _source_size long, _target double",
     )
     known = sized.join(F.broadcast(recipe), F.col("_origin").eqNullSafe(F.col("_name"))).drop("_name", "_origin")
-    placed = running_totals(known, "_source", ["_hash", "_carried"], "_size", sum(r.rows for r in found)).drop("_hash")
-    return Mix(placed, _draws(spark, slots, blocks, shard_slots, seed), block)
+    placed = running_totals(known, "_source", ["_hash", *own], "_size", sum(r.rows for r in found)).drop("_hash")
+    return Mix(placed, _draws(spark, slots, blocks, shard_slots, seed), block, list(carry))
 
 
 def _draws(spark, slots: list[int], blocks: list[int], shard_slots: int, seed: int) -> DataFrame:
