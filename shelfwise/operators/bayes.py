@@ -40,20 +40,17 @@ from shelfwise.operators.features import NUM_FEATURES, explode_vector, tokenize_
 from shelfwise.operators.segment import Segmenter, render_tokens
 from shelfwise.sources.lexicon import STOP, WORD
 
-# Largest number of distinct labels a model may have; the likelihood matrix
-# is labels x buckets doubles on the driver.
-MAX_CLASSES = 10_000
-
 BARE_KIND = "bare_classifier"
 TEXT_KIND = "text_model"
 
 
 def class_labels(df: DataFrame, label_col: str = "label") -> list[int]:
-    """Sorted distinct labels of ``df`` (bounded by the number of classes)."""
-    rows = df.select(label_col).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
-    return sorted(int(r[0]) for r in rows)
+    """Sorted distinct labels of ``df``.
+
+    A model holds labels x ``num_features`` doubles on the driver; with very
+    many labels, a smaller ``num_features`` keeps that in memory.
+    """
+    return sorted(int(r[0]) for r in df.select(label_col).distinct().collect())
 
 
 @dataclass

@@ -1,26 +1,14 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Joins to keyed lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension table (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted without collecting)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_join(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join a fact table to a keyed dimension table.
 
-    The dimension side is broadcast when its row count is within
-    ``max_rows``; otherwise Spark plans a shuffle join (with AQE free to
-    re-plan it).  The fact side is never broadcast.
+    Spark broadcasts the dimension when its size in bytes is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
     """
-    side = F.broadcast(dimension) if fits_broadcast(dimension, max_rows) else dimension
-    return facts.join(side, on, how)
+    return facts.join(dimension, on, how)

@@ -19,16 +19,16 @@ Two interchangeable execution paths produce identical tokens:
 * ``python``: for larger dictionaries, a character trie is broadcast once
   to the executors and an Arrow-batched pandas UDF walks it.
 
-The dictionary is a bounded dimension table; its size is checked before it
-is collected, and it is never derived from the rows being segmented.
+The dictionary is a dimension table that is held whole by the driver and every
+task; it is never derived from the rows being segmented.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cache
 
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +38,6 @@ from shelfwise.sources.lexicon import STOP, WORD
 
 # Word lists up to this many terms are matched by one JVM regular expression.
 REGEX_TERM_LIMIT = 50_000
-# Hard bound on a dictionary shipped to every task (terms).
-DICTIONARY_TERM_LIMIT = 5_000_000
 
 # Java regex classes: a run character is a letter or decimal digit that is
 # not a Han character.
@@ -52,34 +50,27 @@ DISPATCH_FANOUT = 16
 _END = ""
 
 
-def _character_classes():
-    """Han and run-character tests, built inside a closure.
+@dataclass(frozen=True)
+class CharacterClasses:
+    """Han characters, and run characters: letters and decimal digits that are not Han."""
 
-    Functions made here (and the segmenter below) are shipped to Python
-    workers by value, so executors need no copy of this package to run the
-    large-dictionary path.
-    """
-    han = regex.compile(r"\p{Han}")
-    han_cache: dict = {}
-    run_cache: dict = {}
-
-    def is_han(ch: str) -> bool:
-        hit = han_cache.get(ch)
-        if hit is None:
-            hit = han_cache[ch] = han.match(ch) is not None
-        return hit
+    run: frozenset[str]
+    han: frozenset[str]
 
-    def is_run_char(ch: str) -> bool:
-        hit = run_cache.get(ch)
-        if hit is None:
-            cat = unicodedata.category(ch)
-            hit = run_cache[ch] = (cat[0] == "L" or cat == "Nd") and not is_han(ch)
-        return hit
 
-    return is_han, is_run_char
+@cache
+def character_classes() -> CharacterClasses:
+    """The classes as the running JVM has them, for every Unicode character.
 
-
-is_han, is_run_char = _character_classes()
+    Both execution paths use these, so tokens never depend on which path a
+    dictionary's size selects, nor on the Unicode version of Python.
+    """
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = SparkSession.active().createDataFrame([(every,)], "every string").select(
+        *[F.array_join(F.regexp_extract_all("every", F.lit(f"{c}++"), F.lit(0)), "") for c in (JAVA_RUN, JAVA_HAN)]
+    )
+    run, han = found.first()
+    return CharacterClasses(frozenset(run), frozenset(han))
 
 
 def _java_escape(ch: str) -> str:
@@ -100,7 +91,7 @@ def build_trie(terms: Iterable[str]) -> dict:
     return root
 
 
-def trie_regex(terms: Iterable[str]) -> str:
+def trie_regex(terms: Iterable[str], run: frozenset[str] | None = None) -> str:
     """Java regex matching the longest term at a position, with the run guard.
 
     Children of a trie node start with distinct characters, so at most one
@@ -108,6 +99,7 @@ def trie_regex(terms: Iterable[str]) -> str:
     and backtrack to the shorter one.  A term ending in a run character is
     accepted only if no run character follows it.
     """
+    run = character_classes().run if run is None else run
 
     def dispatch(kids: list[str], branches: list[str]) -> str:
         # Many children: split them by code-point range, so a position that
@@ -127,7 +119,7 @@ def trie_regex(terms: Iterable[str]) -> str:
         branches = [_java_escape(k) + emit(node[k], k) for k in kids]
         alt = dispatch(kids, branches)
         if _END in node:
-            guard = f"(?!{JAVA_RUN})" if last and is_run_char(last) else ""
+            guard = f"(?!{JAVA_RUN})" if last in run else ""
             if not branches:
                 return guard
             if guard:
@@ -147,10 +139,11 @@ def trie_regex(terms: Iterable[str]) -> str:
 
 
 def _forward_maximum_matcher():
-    is_han_, is_run = _character_classes()
+    # Made inside a closure, so that it is sent to Python workers whole and
+    # executors need no copy of this package.
     end_mark = _END
 
-    def segment(text: str | None, trie: dict) -> list[str]:
+    def segment(text: str | None, trie: dict, run: frozenset, han: frozenset) -> list[str]:
         """Forward maximum matching over one normalised string (Python path)."""
         if not text:
             return []
@@ -163,20 +156,20 @@ def _forward_maximum_matcher():
                 if node is None:
                     break
                 j += 1
-                if end_mark in node and not (j < n and is_run(text[j - 1]) and is_run(text[j])):
+                if end_mark in node and not (j < n and text[j - 1] in run and text[j] in run):
                     best = j
             if best > i:
                 out.append(text[i:best])
                 i = best
                 continue
             ch = text[i]
-            if is_run(ch):
+            if ch in run:
                 j = i + 1
-                while j < n and is_run(text[j]):
+                while j < n and text[j] in run:
                     j += 1
                 out.append(text[i:j])
                 i = j
-            elif is_han_(ch):
+            elif ch in han:
                 out.append(ch)
                 i += 1
             else:
@@ -193,7 +186,7 @@ class Segmenter:
     """Segment a text column with a fixed word list and stop list.
 
     Build it from a lexicon DataFrame (``term, kind``) with
-    :meth:`from_lexicon`; the terms are collected once (after a size check)
+    :meth:`from_lexicon`; the terms are collected once
     and shipped to the tasks as a regex literal or a broadcast trie.
     """
 
@@ -206,14 +199,13 @@ class Segmenter:
             raise ValueError(f"unknown segmentation method {method!r}")
         self.method = method
         self._pattern: str | None = None
+        self._udf: tuple = (None, None)
 
     @classmethod
     def from_lexicon(cls, lexicon: DataFrame, method: str = "auto", with_stops: bool = True) -> "Segmenter":
-        bounded = lexicon.select("term", "kind").limit(DICTIONARY_TERM_LIMIT + 1).collect()
-        if len(bounded) > DICTIONARY_TERM_LIMIT:
-            raise ValueError(f"dictionary larger than {DICTIONARY_TERM_LIMIT} terms")
-        words = [r.term for r in bounded if r.kind == WORD]
-        stops = [r.term for r in bounded if r.kind == STOP] if with_stops else []
+        terms = lexicon.select("term", "kind").collect()
+        words = [r.term for r in terms if r.kind == WORD]
+        stops = [r.term for r in terms if r.kind == STOP] if with_stops else []
         return cls(words, stops, method)
 
     @property
@@ -228,9 +220,15 @@ class Segmenter:
         if self.method == "regex":
             tokens = F.regexp_extract_all(normalised, F.lit(self.pattern), 0)
         else:
-            tokens = _python_segment_udf(self.words)(normalised)
+            tokens = self._segment_udf()(normalised)
         return F.coalesce(tokens, F.array().cast("array<string>"))
 
+    def _segment_udf(self):
+        context = SparkSession.active().sparkContext
+        if self._udf[0] != context.applicationId:
+            self._udf = (context.applicationId, _python_segment_udf(self.words))
+        return self._udf[1]
+
     def tokens(self, text: str | Column) -> Column:
         """Tokens with stop words removed."""
         return remove_stop_tokens(self.raw_tokens(text), self.stops)
@@ -272,20 +270,12 @@ def drop_empty(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return df.where(has_tokens(tokens_col))
 
 
-_UDF_CACHE: dict = {}
-
-
 def _python_segment_udf(words: list[str]):
-    key = hash(tuple(words))
-    if key in _UDF_CACHE:
-        return _UDF_CACHE[key]
-    spark = SparkSession.getActiveSession()
-    trie_bc = spark.sparkContext.broadcast(build_trie(words))
+    classes = character_classes()
+    shared = SparkSession.active().sparkContext.broadcast((build_trie(words), classes.run, classes.han))
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment_batch(texts):
-        trie = trie_bc.value
-        return texts.map(lambda t: segment_python(t, trie))
+        return texts.map(lambda t: segment_python(t, *shared.value))
 
-    _UDF_CACHE[key] = segment_batch
     return segment_batch

@@ -29,16 +29,21 @@ def write_term_list(terms: DataFrame, path: str, column: str = "term") -> None:
     terms.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
+#: How a null field is written, apart from an empty one.
+NULL = "\\N"
+
+
 def write_results(df: DataFrame, path: str) -> None:
     """Write a headerless CSV folder; fails if ``path`` already exists.
 
-    Fields holding commas, quotes or line breaks are quoted, so the rows read
+    A null is written as ``\\N`` and an empty string as `""`.  Fields holding commas, quotes or line breaks are quoted, so the rows read
     back unchanged with :func:`read_results`.
     """
     (
         df.write.mode("errorifexists")
         .option("header", False)
         .option("escape", '"')
+        .option("nullValue", NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", "\n")
@@ -52,6 +57,7 @@ def read_results(spark: SparkSession, path: str, schema: str) -> DataFrame:
         spark.read.schema(schema)
         .option("header", False)
         .option("escape", '"')
+        .option("nullValue", NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)

@@ -136,3 +136,13 @@ def test_dictionary_files_load_as_plain_text(spark, tmp_path):
     got = {(r.term, r.kind) for r in load_dictionary_files(spark, [str(words)], [str(stops)]).collect()}
     assert got == {("奶粉", "word"), ("acme", "word"), ("c++", "word"), ("x.*", "word"), ('"quoted', "word"),
                    ("blue river", "word"), ("the", "stop"), ("了", "stop")}
+
+
+def test_result_csv_keeps_null_empty_quoted_and_padded_values(spark, tmp_path):
+    from shelfwise.sources.sinks import read_results, write_results
+
+    values = [None, "", " padded ", 'a "quoted", value', "two\nlines", "back\\slash", '"', "null"]
+    rows = spark.createDataFrame([(i, v, v) for i, v in enumerate(values)], "i int, a string, b string")
+    write_results(rows, f"{tmp_path}/out")
+    back = read_results(spark, f"{tmp_path}/out", "i int, a string, b string").orderBy("i").collect()
+    assert [tuple(r) for r in back] == [(i, v, v) for i, v in enumerate(values)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.segment import Segmenter, segment_python, build_trie
+from shelfwise.operators.segment import Segmenter, build_trie, character_classes, segment_python
 from shelfwise.plans import inputs
 
 WORDS = ["今天", "不是", "一个", "好天气", "天气", "因为", "下了", "暴雨", "蓝河", "羊奶粉", "奶粉", "婴幼儿",
@@ -60,4 +60,19 @@ def test_both_paths_agree_on_the_corpus(spark, sf001):
 
 def test_python_segmenter_on_its_own():
     trie = build_trie(["ray", "1-3"])
-    assert segment_python("rayon ray 1-36 1-3", trie) == ["rayon", "ray", "1", "36", "1-3"]
+    classes = character_classes()
+    assert segment_python("rayon ray 1-36 1-3", trie, classes.run, classes.han) == ["rayon", "ray", "1", "36", "1-3"]
+
+
+def test_both_paths_class_every_character_alike(spark):
+    every = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x110000)]]
+    lines = [("a" + " a".join(every[i : i + 5000]),) for i in range(0, len(every), 5000)]
+    rows = spark.createDataFrame(lines, "text string")
+    regex, python = (Segmenter(["ab", "\u0870"], method=m) for m in ("regex", "python"))
+    assert rows.select("text", regex.raw_tokens("text").alias("a"), python.raw_tokens("text").alias("b")).where("a != b").count() == 0
+
+
+def test_more_than_ten_thousand_labels(spark):
+    from shelfwise.operators.bayes import class_labels
+
+    assert class_labels(spark.range(10_001).withColumnRenamed("id", "label")) == list(range(10_001))
