@@ -101,7 +101,8 @@ def draw_quality_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The four fifths of all documents that importance resampling draws towards text labelled as good."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    docs = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good"), "left")
+    # Labels grow with the documents; the same join at every size keeps the plan predictable.
+    docs = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("_good"), "left")
     return importance.resample(docs, F.col("_good").isNotNull(), share=0.8)
 
 
