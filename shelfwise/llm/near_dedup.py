@@ -21,9 +21,10 @@ from shelfwise.llm.store import stored
 from shelfwise.llm.words import mixed, runs_of, slices, word_codes
 
 RUN = 5
-SKETCHES = 16
+#: Texts that mostly consist of a widespread passage meet only by sketches of the rest, so there are many.
+SKETCHES = 32
 #: Texts whose first minima agree in fewer of the sketches aren't aligned; at a similarity of 0.8, 1 in 5,000 is lost by it.
-LEAST_AGREEING = 7
+LEAST_AGREEING = 17
 LEADERS = 4
 
 
