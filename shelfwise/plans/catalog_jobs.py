@@ -26,6 +26,7 @@ from shelfwise.plans.workspace import output_path
 from shelfwise.sources.catalog import CATALOG_FIELDS, catalog_line_outcomes, catalog_rejects, parse_catalog
 from shelfwise.sources.lines import read_lines
 from shelfwise.sources.sinks import read_text, write_labeled
+from shelfwise.sources.versions import current_version, store_version
 
 CORPUS_COLUMNS = ["file_name", "line_no", "id", "text", "label"]
 SNAPSHOT_COLUMNS = ["id", "exported_at", "file_name", "line_no", *CATALOG_FIELDS[1:]]
@@ -236,20 +237,11 @@ def merge_snapshot(current: DataFrame | None, accepted: DataFrame) -> DataFrame:
     return latest_lines(rows)
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (which may read that table).
-
-    The new content is checkpointed first, so overwriting the old files
-    cannot break its own lineage.
-    """
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def latest_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Current snapshot: one row per product id from its most recent accepted line."""
+    """Merge the exports into the stored snapshot: one row per product id from its most recent accepted line."""
     path = output_path(spark, folder, "catalog_snapshot")
-    return store_table(merge_snapshot(None, inputs.accepted_catalog(spark, folder)), path)
+    merged = merge_snapshot(current_version(spark, path), inputs.accepted_catalog(spark, folder))
+    return store_version(merged, path)
 
 
 def approx_distinct_products_per_brand(spark: SparkSession, folder: str) -> DataFrame:
