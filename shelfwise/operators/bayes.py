@@ -24,6 +24,7 @@ with a clear error.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -270,16 +271,17 @@ def _mean_vector_udf(num_features: int):
     return F.udf(build, VectorUDT())
 
 
-def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: float = 1.0,
-                   num_features: int = NUM_FEATURES, min_doc_freq: int = 0,
-                   label_col: str = "label") -> TextCategoryModel:
-    """Fit hashing, IDF and naive Bayes on rows that carry ``words``.
+def fit_text_models(train_words: DataFrame, segmenter: Segmenter, smoothings: Sequence[float],
+                    num_features: int = NUM_FEATURES, min_doc_freq: int = 0,
+                    label_col: str = "label") -> Iterator[TextCategoryModel]:
+    """Fit hashing, IDF and naive Bayes on rows that carry ``words``, once per smoothing value.
 
-    The hashed term counts of the training rows are persisted for their
-    passes (labels, IDF, class sums) and released afterwards.  Naive Bayes
-    is fitted on one weighted row per class built by :func:`class_sums`.
+    Smoothing only matters in the last step, so all models share the hashed
+    term counts, the IDF and the one weighted row per class that
+    :func:`class_sums` builds.  Models come one by one, as each holds a number
+    for every class and bucket on the driver.
     """
-    hashing, idf, nb = text_pipeline(smoothing, num_features, min_doc_freq).getStages()
+    hashing, idf, nb = text_pipeline(1.0, num_features, min_doc_freq).getStages()
     # Hashed term counts are the one input of every pass; keep them, not the words.
     tf = hashing.transform(train_words.select("words", F.col(label_col).alias("label"))).select("_tf", "label")
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
@@ -289,13 +291,20 @@ def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: floa
         idf_model = idf.fit(tf)
         indexed = idf_model.transform(tf.withColumn("_label_index", LabelCodec(labels).index("label")))
         per_class = class_sums(indexed, labels, num_features).persist(StorageLevel.MEMORY_AND_DISK)
-        nb_model = nb.copy().setWeightCol("_weight").fit(per_class)
+        for a in smoothings:
+            nb_model = nb.copy().setWeightCol("_weight").setSmoothing(float(a)).fit(per_class)
+            params = {"smoothing": float(a), "num_features": num_features, "min_doc_freq": min_doc_freq}
+            yield TextCategoryModel(segmenter, PipelineModel(stages=[hashing, idf_model, nb_model]), labels, params)
     finally:
         tf.unpersist()
         if per_class is not None:
             per_class.unpersist()
-    params = {"smoothing": smoothing, "num_features": num_features, "min_doc_freq": min_doc_freq}
-    return TextCategoryModel(segmenter, PipelineModel(stages=[hashing, idf_model, nb_model]), labels, params)
+
+
+def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: float = 1.0, **params) -> TextCategoryModel:
+    """The model of :func:`fit_text_models` for one smoothing value."""
+    [model] = fit_text_models(train_words, segmenter, [smoothing], **params)
+    return model
 
 
 def fit_text_model_on_text(train: DataFrame, segmenter: Segmenter, text_col: str = "text",

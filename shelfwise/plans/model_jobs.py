@@ -8,7 +8,6 @@ hash of the text, and IDF and the classifier are fitted on the training side.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +20,7 @@ from shelfwise.operators.bayes import (
     TextCategoryModel,
     fit_bare_classifier,
     fit_text_model,
+    fit_text_models,
     fit_text_model_on_text,
     naive_bayes_table,
 )
@@ -37,8 +37,6 @@ from shelfwise.sources.lines import lines_under
 from shelfwise.sources.sinks import read_results, write_results
 from shelfwise.streaming.exports import categorize_lines
 
-log = logging.getLogger(__name__)
-
 # Seed of the inner 80/20 split used when tuning smoothing.
 TUNE_SEED = 4321
 TUNE_TRAIN_PERCENT = 80
@@ -143,10 +141,14 @@ def fit_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*KEY, "predicted_label", "probability")
 
 
-def prediction_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw incoming row with tokens, predicted by the corpus model."""
-    cm = fit_corpus_model(spark, folder)
-    scored = cm.model.transform(raw_score_rows(spark, folder), "text")
+def text_model(spark: SparkSession, folder: str, model_path: str | None) -> TextCategoryModel:
+    """The model saved at ``model_path``; without a path, one trained on the corpus."""
+    return TextCategoryModel.load(spark, model_path) if model_path else fit_corpus_model(spark, folder).model
+
+
+def prediction_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every raw incoming row with tokens, predicted by a saved model or else the corpus model."""
+    scored = text_model(spark, folder, model_path).transform(raw_score_rows(spark, folder), "text")
     return scored.select(*KEY, "product_id", "predicted_label", "segmented", "probability")
 
 
@@ -173,28 +175,29 @@ class TuningResult:
     model: TextCategoryModel
 
 
-def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID, key: str = "text") -> TuningResult:
-    """Pick smoothing by validation weighted F1 on a keyed 80/20 split of ``train_rows``.
+def validation_f1(pred: DataFrame) -> float:
+    return weighted_f1_of(confusion_matrix(pred)).first()[0]
 
-    Each grid value fits IDF and naive Bayes on the inner 80 % and is scored
-    on the inner 20 %; the first best value is refitted on all of
-    ``train_rows``.  Labels are indexed from the rows each fit sees, so a
-    class missing from the inner part counts as a miss instead of failing.
+
+def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID, key: str = "text",
+                      train_percent: int = TUNE_TRAIN_PERCENT, seed: int = TUNE_SEED, metric=validation_f1) -> TuningResult:
+    """Pick smoothing by ``metric`` (weighted F1) on a keyed split of ``train_rows``.
+
+    IDF and class sums of the inner ``train_percent`` are made once for the
+    whole grid, and each value is scored on the other rows; the first best
+    value is refitted on all of ``train_rows``.  Labels are indexed from the
+    rows each fit sees, so a class missing from the inner part counts as a
+    miss instead of failing.
     """
     spark = train_rows.sparkSession
-    # Only the words, labels and inner side are kept across the grid fits.
-    rows = train_rows.select("words", "label", keyed_side(key, TUNE_SEED, TUNE_TRAIN_PERCENT).alias("_inner"))
+    # Only the words, labels and inner side are kept across the fits.
+    rows = train_rows.select("words", "label", keyed_side(key, seed, train_percent).alias("_inner"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_part = rows.where(F.col("_inner") == "train")
+        candidates = fit_text_models(rows.where(F.col("_inner") == "train"), seg, grid)
         validation = rows.where(F.col("_inner") == "test")
-        scores = []
-        for a in grid:
-            candidate = fit_text_model(fit_part, seg, smoothing=float(a))
-            f1 = weighted_f1_of(confusion_matrix(candidate.predict_words(validation))).collect()[0][0]
-            scores.append((float(a), float(f1)))
-        best = max(scores, key=lambda s: s[1])[1]
-        chosen = next(a for a, f in scores if f == best)
+        scores = [(m.params["smoothing"], float(metric(m.predict_words(validation)))) for m in candidates]
+        chosen = max(scores, key=lambda s: s[1])[0]
         final = fit_text_model(rows, seg, smoothing=chosen)
     finally:
         rows.unpersist()
@@ -205,10 +208,15 @@ def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID,
 
 
 def tune_smoothing(spark: SparkSession, folder: str, grid=DEFAULT_GRID) -> DataFrame:
-    """Validation weighted F1 per smoothing value, with the chosen one marked."""
+    """Validation weighted F1 per smoothing value, with the chosen one marked.
+
+    The model refitted with it is saved as ``models/smoothed_text_model``.
+    """
     seg = inputs.segmenter(spark, folder)
     rows = corpus_rows(spark, folder, seg)
-    return tune_smoothing_on(rows.where(F.col("side") == "train"), seg, grid).scores
+    tuned = tune_smoothing_on(rows.where(F.col("side") == "train"), seg, grid)
+    tuned.model.save(output_path(spark, folder, "models", "smoothed_text_model"))
+    return tuned.scores
 
 
 AUDIT_SCHEMA = "file_name string, line_no bigint, label int, predicted_label int, segmented string"
@@ -217,22 +225,21 @@ AUDIT_SCHEMA = "file_name string, line_no bigint, label int, predicted_label int
 def tune_train_and_audit_run(spark: SparkSession, folder: str, grid=DEFAULT_GRID):
     """Tune, refit, save the text model and export the held-out disagreements.
 
-    Returns ``(audit rows, saved model path, test accuracy)``.
+    Returns ``(audit rows, saved model path, held-out figures)``.
     """
     seg = inputs.segmenter(spark, folder)
     rows = corpus_rows(spark, folder, seg)
     tuned = tune_smoothing_on(rows.where(F.col("side") == "train"), seg, grid)
     model_path = output_path(spark, folder, "models", "tuned_text_model")
     tuned.model.save(model_path)
+    base = fresh_path(spark, folder, "exports", "tuned_audit")
     pred = tuned.model.predict_words(rows.where(F.col("side") == "test"))
-    audit = pred.where(~F.coalesce(F.col("label") == F.col("predicted_label"), F.lit(False))).select(
-        *KEY, "label", "predicted_label", "segmented"
-    )
-    export = fresh_path(spark, folder, "exports", "tuned_audit")
-    write_results(audit, export)
-    acc = accuracy(pred).collect()[0]["accuracy"]
-    log.info("held-out accuracy %.6f with smoothing %s", acc, tuned.chosen)
-    return read_results(spark, export, AUDIT_SCHEMA), model_path, acc
+    # Written once: the export and the figures both read it.
+    pred.select(*KEY, "label", "predicted_label", "segmented").write.parquet(f"{base}/predictions")
+    pred = spark.read.parquet(f"{base}/predictions")
+    write_results(pred.where(~F.coalesce(F.col("label") == F.col("predicted_label"), F.lit(False))), f"{base}/flagged")
+    summary(pred).withColumn("smoothing", F.lit(tuned.chosen)).write.parquet(f"{base}/figures")
+    return read_results(spark, f"{base}/flagged", AUDIT_SCHEMA), model_path, spark.read.parquet(f"{base}/figures")
 
 
 def tune_train_and_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,14 +279,15 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 SCORE_SCHEMA = "file_name string, line_no bigint, product_id string, predicted_label int, segmented string"
 
 
-def score_with_saved_model(spark: SparkSession, folder: str, label: int = 2) -> DataFrame:
+def score_with_saved_model(spark: SparkSession, folder: str, label: int = 2, model_path: str | None = None) -> DataFrame:
     """Load the tuned text model and keep raw incoming rows predicted as ``label``.
 
-    The model is the one the tune-train-audit job saves; features use the IDF
-    saved with it.  Results are exported as a CSV folder that is never
+    The model is the one at ``model_path``, or else the one that the
+    tune-train-audit job saves; features use the IDF saved with it.  Results are exported as a CSV folder that is never
     overwritten.
     """
-    _, model_path, _ = tune_train_and_audit_run(spark, folder)
+    if model_path is None:
+        _, model_path, _ = tune_train_and_audit_run(spark, folder)
     model = TextCategoryModel.load(spark, model_path)
     scored = model.transform(raw_score_rows(spark, folder), "text")
     kept = scored.where(F.col("predicted_label") == F.lit(label)).select(
@@ -293,19 +301,20 @@ def score_with_saved_model(spark: SparkSession, folder: str, label: int = 2) ->
 BATCH_SCHEMA = "file_name string, line_no bigint, product_id string, predicted_label int, text string"
 
 
-def score_with_batch_idf(spark: SparkSession, folder: str) -> DataFrame:
+def score_with_batch_idf(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score pre-segmented text with the saved bare classifier and an IDF fitted on the batch.
 
     A prediction depends on the rest of the batch: that is the behaviour of
-    scoring with a bare classifier, kept on purpose.
+    scoring with a bare classifier, kept on purpose.  Without a ``model_path``,
+    a classifier is first trained on the corpus and saved.
     """
-    cm = fit_corpus_model(spark, folder)
-    path = output_path(spark, folder, "models", "batch_classifier")
-    cm.model.classifier.save(path)
-    clf = BareClassifier.load(spark, path)
+    if model_path is None:
+        model_path = output_path(spark, folder, "models", "batch_classifier")
+        fit_corpus_model(spark, folder).model.classifier.save(model_path)
+    clf = BareClassifier.load(spark, model_path)
     rows = parse_unlabeled(lines_under(inputs.score_lines(spark, folder), inputs.SEGMENTED_SCORE_FOLDER))
     tf = hashing_tf(rows.withColumn("words", whitespace_words("text")), "words", "tf",
-                    cm.model.params["num_features"])
+                    clf.model.numFeatures)
     batch_idf = fit_idf_model(tf, "tf", "features")
     pred = clf.predict(batch_idf.transform(tf), "features").select(
         *KEY, "product_id", "predicted_label", "text"
@@ -315,14 +324,16 @@ def score_with_batch_idf(spark: SparkSession, folder: str) -> DataFrame:
     return read_results(spark, export, BATCH_SCHEMA)
 
 
-def score_catalog_exports(spark: SparkSession, folder: str) -> DataFrame:
+def score_catalog_exports(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Categorise every accepted catalog line with the saved corpus text model.
 
     The batch twin of the streaming categoriser: each line with tokens gets a
     predicted leaf label and its probability, beside its recorded leaf code
-    and whether it is categorised.
+    and whether it is categorised.  Without a ``model_path``, the model is
+    first trained on the corpus and saved.
     """
-    path = output_path(spark, folder, "models", "catalog_scoring_model")
-    fit_corpus_model(spark, folder).model.save(path)
-    model = TextCategoryModel.load(spark, path)
+    if model_path is None:
+        model_path = output_path(spark, folder, "models", "catalog_scoring_model")
+        fit_corpus_model(spark, folder).model.save(model_path)
+    model = TextCategoryModel.load(spark, model_path)
     return categorize_lines(inputs.catalog_lines(spark, folder), inputs.taxonomy(spark, folder), model)

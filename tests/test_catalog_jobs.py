@@ -63,3 +63,35 @@ def test_upsert_replaces_only_evaluated_products(spark):
     evaluated = spark.createDataFrame([("a",), ("c",)], "id string")
     got = catalog_model_jobs.upsert_suggestions(existing, fresh, evaluated)
     assert sorted((r.id, r.status) for r in got.collect()) == [("b", "fill"), ("c", "fill")]
+
+
+def test_suggestion_runs_end_and_return(spark):
+    versions = spark.createDataFrame(
+        [("a", "fill", None, 3, 1, 10, 20), ("a", "fill", None, 3, 2, 20, 30), ("a", "fill", None, 3, 4, 40, None),
+         ("b", "fix", 1, 2, 1, 10, 20), ("b", "fix", 1, 5, 2, 20, 30)],
+        "id string, status string, current_label int, predicted_label int, version int, valid_from int, valid_to int",
+    )
+    history = catalog_model_jobs.suggestion_runs(versions)
+    assert {(r.id, r.valid_from, r.valid_to, r.predicted_label) for r in history.collect()} == {
+        ("a", 10, 30, 3), ("a", 40, None, 3), ("b", 10, 20, 2), ("b", 20, 30, 5)
+    }
+    for version in (1, 2, 3, 4):
+        want = versions.where(F.col("version") == version).select(*catalog_model_jobs.SUGGESTION_COLUMNS)
+        assert sorted(catalog_model_jobs.suggestions_at(history, F.lit(version * 10)).collect()) == sorted(want.collect())
+
+
+def test_last_version_of_the_history_is_the_current_table(spark, sf0001):
+    history = catalog_model_jobs.suggestion_history(spark, sf0001)
+    now = catalog_model_jobs.suggestions_at(history, F.current_timestamp()).collect()
+    assert sorted(map(str, now)) == sorted(map(str, catalog_model_jobs.merge_category_suggestions(spark, sf0001).collect()))
+
+
+def test_audit_figures_lie_beside_the_flagged_rows(spark, tmp_path):
+    pred = spark.createDataFrame(
+        [("a", "f", 1, "x", 1, 1, "w"), ("b", "f", 2, "x", 1, 2, "w"), ("", "f", 3, None, 1, 1, "w"), ("c", "f", 4, "y", 2, 2, "w")],
+        "id string, file_name string, line_no bigint, brand string, label int, predicted_label int, segmented string",
+    )
+    base = str(tmp_path / "audit")
+    assert [r.id for r in catalog_model_jobs.export_audit(pred, base).collect()] == ["b"]
+    figures = spark.read.parquet(f"{base}/figures").first()
+    assert (figures["rows"], figures.accuracy, figures.majority_rate) == (4, 0.75, 0.75)
