@@ -180,25 +180,25 @@ def validation_f1(pred: DataFrame) -> float:
 
 
 def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID, key: str = "text",
-                      train_percent: int = TUNE_TRAIN_PERCENT, seed: int = TUNE_SEED, metric=validation_f1) -> TuningResult:
+                      train_percent: int = TUNE_TRAIN_PERCENT, seed: int = TUNE_SEED, metric=validation_f1, **params) -> TuningResult:
     """Pick smoothing by ``metric`` (weighted F1) on a keyed split of ``train_rows``.
 
     IDF and class sums of the inner ``train_percent`` are made once for the
     whole grid, and each value is scored on the other rows; the first best
     value is refitted on all of ``train_rows``.  Labels are indexed from the
     rows each fit sees, so a class missing from the inner part counts as a
-    miss instead of failing.
+    miss instead of failing.  ``params``, such as ``num_features``, go to each fit.
     """
     spark = train_rows.sparkSession
     # Only the words, labels and inner side are kept across the fits.
     rows = train_rows.select("words", "label", keyed_side(key, seed, train_percent).alias("_inner"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        candidates = fit_text_models(rows.where(F.col("_inner") == "train"), seg, grid)
+        candidates = fit_text_models(rows.where(F.col("_inner") == "train"), seg, grid, **params)
         validation = rows.where(F.col("_inner") == "test")
         scores = [(m.params["smoothing"], float(metric(m.predict_words(validation)))) for m in candidates]
         chosen = max(scores, key=lambda s: s[1])[0]
-        final = fit_text_model(rows, seg, smoothing=chosen)
+        final = fit_text_model(rows, seg, smoothing=chosen, **params)
     finally:
         rows.unpersist()
     table = spark.createDataFrame(

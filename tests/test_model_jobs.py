@@ -36,7 +36,7 @@ def test_grid_models_equal_single_fits_and_the_best_is_chosen(spark, sf0001):
     seg = model_jobs.inputs.segmenter(spark, sf0001)
     rows = model_jobs.corpus_rows(spark, sf0001, seg).where("side = 'train'")
     grid = [0.1, 1.0, 50.0]
-    tuned = model_jobs.tune_smoothing_on(rows, seg, grid)
+    tuned = model_jobs.tune_smoothing_on(rows, seg, grid, num_features=4096)
     scores = tuned.scores.collect()
     assert [r.smoothing for r in scores] == grid
     best = max(r.validation_weighted_f1 for r in scores)
@@ -44,7 +44,7 @@ def test_grid_models_equal_single_fits_and_the_best_is_chosen(spark, sf0001):
     assert tuned.model.params["smoothing"] == tuned.chosen
     inner = rows.withColumn("inner", model_jobs.keyed_side("text", model_jobs.TUNE_SEED, model_jobs.TUNE_TRAIN_PERCENT))
     for r in scores:
-        alone = model_jobs.fit_text_model(inner.where("inner = 'train'"), seg, smoothing=r.smoothing)
+        alone = model_jobs.fit_text_model(inner.where("inner = 'train'"), seg, smoothing=r.smoothing, num_features=4096)
         assert abs(model_jobs.validation_f1(alone.predict_words(inner.where("inner = 'test'"))) - r.validation_weighted_f1) < 1e-12
 
 
