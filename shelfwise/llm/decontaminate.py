@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents.
 
-Runs of three words that are rare in the corpus seed the search.  Where a
-document shares such runs with an item, the passage around them is aligned with
-the item (Smith-Waterman, over words), which also finds edited copies.
+Pairs of neighbouring words seed the search.  However the edits are spread, a
+copy that scores enough keeps a known number of its item's pairs close together.
+Passages with as many are aligned with the item (Smith-Waterman, over words).
 """
 
 from __future__ import annotations
@@ -18,37 +18,34 @@ from pyspark.sql import functions as F
 from shelfwise.llm.store import stored
 from shelfwise.llm.words import runs_of, slices, word_codes
 
-RUN = 3
+RUN = 2
+#: Shorter items would be found in every other document.
+LEAST_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
 class Seeds:
-    """The runs of words of some benchmark items, sorted by code."""
+    """The runs of words of some benchmark items, sorted by code.
 
-    def __init__(self, items: pd.DataFrame):
+    A point of the score is lost for each inserted word, which breaks one run;
+    a changed or missing word breaks two at most and costs more.  So a copy that
+    scores ``least`` has ``needed`` runs at least, and is ``longest`` words long at most.
+    """
+
+    def __init__(self, items: pd.DataFrame, least: float):
         self.ids = items["item_id"].to_numpy()
         codes, starts = word_codes(pa.array(items["text"], pa.string()))
         self.words = [codes[a:b] for a, b in zip(starts, starts[1:])]
-        runs = [runs_of(w, min(RUN, len(w))) if len(w) else w for w in self.words]
+        runs = [np.unique(runs_of(w, RUN)) if len(w) >= LEAST_WORDS else w[:0] for w in self.words]
         item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        place = np.concatenate([np.arange(len(r)) for r in runs] or [np.zeros(0, int)])
         run = np.concatenate(runs or [np.zeros(0, np.uint64)])
-        self._set(run, item, place)
-
-    def _set(self, run: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
         order = np.argsort(run, kind="stable")
-        self.run, self.item, self.place = run[order], item[order], place[order]
+        self.run, self.item = run[order], item[order]
         self.distinct, self.first, self.count = np.unique(self.run, return_index=True, return_counts=True)
-
-    def keep_rare(self, documents: dict[int, int], share: float) -> None:
-        """Keep, of each item, the ``share`` of its runs that the fewest documents have."""
-        common = np.array([documents.get(int(r), 0) for r in self.run.view(np.int64)])
-        order = np.lexsort((common, self.item))
-        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        limit = np.ceil(share * sizes).astype(int)
-        kept = order[rank < limit[self.item[order]]]
-        self._set(self.run[kept], self.item[kept], self.place[kept])
+        self.lengths = np.diff(starts)
+        lost = np.floor(MATCH * self.lengths * (1 - least) + 1e-9).astype(int)
+        self.needed = np.maximum(self.lengths - RUN + 1 - lost, 1)
+        self.longest = self.lengths + lost
 
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``runs`` that hold a seed, and the seed's index in ``distinct``."""
@@ -78,19 +75,26 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _passages(codes: np.ndarray, starts: np.ndarray, seeds: Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, item, first word) of every place where an item may begin, once for nearby seeds."""
+    """(document, item, first word) of every stretch, as long as the item, in which a copy's first seed may lie."""
     places, which = seeds.hits(runs_of(codes, RUN))
-    doc = np.searchsorted(starts, places, side="right") - 1
-    inside = places + RUN <= starts[doc + 1]
-    places, which, doc = places[inside], which[inside], doc[inside]
+    inside = places + RUN <= starts[np.searchsorted(starts, places, side="right")]
+    places, which = places[inside], which[inside]
     times = seeds.count[which]
     at = np.repeat(seeds.first[which], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    doc, item, begin = np.repeat(doc, times), seeds.item[at], np.repeat(places, times) - seeds.place[at]
-    lengths = np.array([len(w) for w in seeds.words] or [0])
-    # Seeds of one copy imply about the same beginning; the grid is as wide as the alignment allows.
-    grid = np.floor_divide(begin, np.maximum(lengths[item] // 4, 1))
-    _, first = np.unique(np.stack([doc, item, grid]), axis=1, return_index=True)
-    return doc[first], item[first], begin[first]
+    # Items are laid apart, so that a seed of the next one is never near.
+    apart = len(codes) + int(seeds.longest.max(initial=0))
+    seed = np.sort(seeds.item[at] * apart + np.repeat(places, times))
+    item = seed // apart
+    last = np.arange(len(seed)) + seeds.needed[item] - 1
+    near = np.flatnonzero(last < len(seed))
+    near = near[seed[last[near]] - seed[near] <= seeds.longest[item[near]] - RUN]
+    item, place, end = item[near], seed[near] % apart, seed[last[near]] % apart
+    doc = np.searchsorted(starts, place, side="right") - 1
+    whole = end < starts[doc + 1]
+    doc, item, place = doc[whole], item[whole], place[whole]
+    begin = place - place % seeds.lengths[item]
+    doc, item, begin = np.unique(np.stack([doc, item, begin]), axis=1)
+    return doc, item, begin
 
 
 def _found(codes: np.ndarray, starts: np.ndarray, seeds: Seeds, least: float):
@@ -98,10 +102,10 @@ def _found(codes: np.ndarray, starts: np.ndarray, seeds: Seeds, least: float):
     for i in np.unique(item):
         word = seeds.words[i]
         mine = np.flatnonzero(item == i)
-        width = len(word) + 2 * (len(word) // 4 + 2)
+        width = len(word) + 2 * seeds.longest[i]
         step = max(1, 4_000_000 // width)
         for part in (mine[k : k + step] for k in range(0, len(mine), step)):
-            first = begin[part] - (len(word) // 4 + 2)
+            first = begin[part] - seeds.longest[i]
             at = first[:, None] + np.arange(width)
             real = (at >= starts[doc[part]][:, None]) & (at < starts[doc[part] + 1][:, None])
             text = np.where(real, codes[np.clip(at, 0, len(codes) - 1)], np.uint64(0))
@@ -118,19 +122,18 @@ def contaminated(
     key: str = "doc_id",
     text: str = "text",
     least: float = 0.6,
-    rare: float = 0.5,
     part_bytes: int = 8_000_000,
 ) -> DataFrame:
     """``doc_id, item_id, score, last_word``: documents that hold a benchmark item.
 
     ``score`` is the best alignment's score as a share of that of an exact copy,
     ``last_word`` where it ends, counted in the document's words from 0.  Edited
-    copies count down to ``least``.  ``rare`` is the share of an item's runs
-    that seed the search, those which the fewest documents have.
+    copies count down to ``least``; an item of up to five words must keep two
+    neighbouring words, and so must all items where ``least`` is 0.5 or less.
 
     The benchmark is searched for in parts of about ``part_bytes`` of text; only
-    a part is held by the driver and the tasks at a time.  Items without a run
-    of three words, null and empty texts are never found.  Repeated document
+    a part is held by the driver and the tasks at a time.  Items of fewer
+    than three words, null and empty texts are never found.  Repeated document
     rows give one row per item, and so do repeated passages in a document.
     """
     spark = docs.sparkSession
@@ -142,11 +145,9 @@ def contaminated(
     results = []
     for i in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i)
-        seeds = Seeds(own.toPandas())
+        seeds = Seeds(own.toPandas(), least)
         if not len(seeds.run):
             continue
-        counts = texts.select("text").mapInArrow(_counting(seeds), "run long, documents long").groupBy("run").agg(F.sum("documents"))
-        seeds.keep_rare(dict(counts.toPandas().itertuples(index=False, name=None)), rare)
         results.append(stored(texts.mapInArrow(_searching(seeds, least), "doc_id {}, item_id {}, score double, last_word long".format(*kinds)), "leaks"))
     if not results:
         return spark.createDataFrame([], "doc_id {}, item_id {}, score double, last_word long".format(*kinds))
@@ -157,22 +158,6 @@ def contaminated(
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.score", "best.last_word")
 
 
-def _counting(seeds: Seeds):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(seeds.distinct), np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                codes, starts = word_codes(part.column("text"))
-                places, which = seeds.hits(runs_of(codes, RUN))
-                doc = np.searchsorted(starts, places, side="right") - 1
-                once = np.unique(doc * len(totals) + which)
-                totals += np.bincount(once % len(totals), minlength=len(totals))
-        some = np.flatnonzero(totals)
-        yield pa.record_batch([pa.array(seeds.distinct[some].view(np.int64)), pa.array(totals[some])], names=["run", "documents"])
-
-    return count
-
-
 def _searching(seeds: Seeds, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -239,6 +239,23 @@ def test_leaks_are_found_though_edited(spark, empty):
     assert decontaminate.contaminated(docs_of(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_though_most_runs_are_broken(spark):
+    items = [(i, " ".join(words(40, 1000 + i))) for i in range(3)]
+    changed, stretched = words(40, 1001), []
+    for at in (3, 9, 14, 20, 25, 31, 36):
+        changed[at] = "other"
+    for i, word in enumerate(words(40, 1002)):
+        stretched += [word, "more"] if i % 2 else [word]
+    rows = [(i, " ".join(words(150, i)), "s") for i in range(30)]
+    rows += [(100 + i, " ".join(words(50, 77) + copy + words(50, 78)), "s") for i, copy in enumerate((changed, stretched))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    exact = [(200 + i, text, "s") for i, text in items for _ in range(3)]
+    for others in ([], exact):
+        found = {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(docs_of(spark, rows + others), benchmark).collect()}
+        assert set(found) == {(100, 1), (101, 2)} | {(i, i - 200) for i, _, _ in others}
+        assert found[100, 1] == (2 * 33 - 7) / 80 and found[101, 2] == (2 * 40 - 19) / 80
+
+
 def test_license_notices(spark, empty):
     mit = dict(t for t in reversed(licenses.TEMPLATES))["MIT"]
     full = next(n for k, n in licenses.TEMPLATES if k == "MIT" and len(n) > 200)
