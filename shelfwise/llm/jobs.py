@@ -23,8 +23,16 @@ from shelfwise.llm.toxicity import Lexicon, fit_lexicon
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Words in host names of unwanted sites, which label the addresses that the classifier learns from.
-UNWANTED_HOSTS = ["adult", "ads", "bets", "casino", "pills", "spam"]
+#: Words in host names of unwanted sites, by the usual categories of block lists.
+UNWANTED_HOSTS = {
+    "adult": "adult cams erotic escort escorts fetish hentai hookup milf naked nude nudes porn porno sex sexy webcams xxx",
+    "gambling": "baccarat bet bets betting bingo blackjack bookmaker casino casinos gamble gambling jackpot lottery poker roulette slots wager",
+    "medicines and drugs": "cannabis cialis kratom pharmacy pill pills steroids viagra vape weed xanax",
+    "malware and fraud": "botnet exploit hacked keylogger malware phish phishing ransomware scam spyware trojan virus",
+    "pirated goods": "crack cracked cracks keygen nulled pirate replica serials torrent torrents warez",
+    "advertising and spam": "ad ads adserver advert adverts affiliate banners clickbait doubleclick popunder popup spam spammer tracker tracking",
+    "loans and quick money": "forex loans payday",
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,13 +65,27 @@ def deal_into_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host, path, rule and verdict; the classifier judges where no rule fits."""
+def label_hosts(pages: DataFrame) -> DataFrame:
+    """``url, label``: 1 where a word of the host is in ``UNWANTED_HOSTS``, else 0.
+
+    Hosts that only have such a word of four letters or more inside another one
+    are of doubtful standing; their label is null, so nothing is learned from them.
+    """
+    unwanted = sorted({w for line in UNWANTED_HOSTS.values() for w in line.split()})
+    host = url_filter.host_of(F.col("url"))
+    sure = F.arrays_overlap(F.split(host, "[^a-z]+"), F.array(*map(F.lit, unwanted)))
+    doubtful = host.rlike("|".join(w for w in unwanted if len(w) > 3))
+    return pages.select("url", F.when(sure, 1).when(~doubtful, 0).alias("label"))
+
+
+def judge_urls(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Every page's host, path, rule and verdict; the classifier judges where no rule fits.
+
+    It learns from ``labelled`` (url, label: 1 for unwanted), or else from :func:`label_hosts`.
+    """
     pages = table(spark, folder, "pages").select("page_id", "url")
     host = url_filter.host_of(F.col("url"))
-    words = F.split(host, "[^a-z]+")
-    labelled = pages.select("url", F.arrays_overlap(words, F.array(*map(F.lit, UNWANTED_HOSTS))).cast("int").alias("label"))
-    model = url_filter.UrlClassifier.fit(labelled)
+    model = url_filter.UrlClassifier.fit(label_hosts(pages) if labelled is None else labelled)
     judged = model.unwanted(pages).withColumn("host", host).withColumn("path", url_filter.path_of(F.col("url")))
     judged = judged.withColumn("rule", url_filter.matching_rule(F.col("host"), F.col("path"), list(URL_RULES)))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in URL_RULES.items()])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, importance, knn_join, licenses, near_dedup, sharding, source_mix, token_files, toxicity, url_filter
+from shelfwise.llm import decontaminate, importance, jobs, knn_join, licenses, near_dedup, sharding, source_mix, token_files, toxicity, url_filter
 from shelfwise.llm.words import word_codes
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, _source string"
@@ -111,6 +111,20 @@ def test_url_classifier_on_held_out_addresses(spark):
     assert 0 <= model.unwanted(spark.createDataFrame([(None,)], "url string")).first()._unwanted <= 1
 
 
+def test_unwanted_hosts_of_all_categories_are_blocked(spark, tmp_path):
+    # Addresses made up for this test.
+    good = [f"https://www.site{i % 9}.example.net/en/{i}" for i in range(200)]
+    bad = [f"https://{('poker', 'porn', 'malware')[i % 3]}-{i % 2}.example.net/en/{i}" for i in range(90)]
+    unsure = ["https://pokernight.example.net/en/1"]
+    spark.createDataFrame(list(enumerate(good + bad + unsure)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r.url for r in jobs.label_hosts(jobs.table(spark, str(tmp_path), "pages")).where("label is null").collect()} == set(unsure)
+    blocked = {r.page_id for r in jobs.judge_urls(spark, str(tmp_path)).where("verdict = 'block'").collect()}
+    assert blocked - {290} == set(range(200, 290))
+    own = spark.createDataFrame([(u, int(u in good)) for u in good + bad], "url string, label int")
+    blocked = {r.page_id for r in jobs.judge_urls(spark, str(tmp_path), own).where("verdict = 'block'").collect()}
+    assert blocked - {290} == set(range(200))
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if not os.environ.get("TOKENIZER_DIR"):
