@@ -3,16 +3,43 @@
 Lines and paragraphs are normalised to lower-case words and compared with
 licence templates by the Dice coefficient over their sets of word pairs.  Two
 sets can only reach a coefficient if their sizes are close, so a passage meets
-just the templates of a fitting size.
+just the templates of a fitting size.  Notices inside longer lines or over
+several paragraphs are found by windows as long as a template.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.store import literal_table
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED."
+)
+GNU_NOTICE = (
+    "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
 #: Licence notices as projects commonly print them, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -36,19 +63,27 @@ TEMPLATES = [
         "Software.",
     ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ),
+    ("GPL-3.0", GNU_NOTICE.format("This program", "", "3")),
+    ("GPL-2.0", GNU_NOTICE.format("This program", "", "2")),
+    ("LGPL-3.0", GNU_NOTICE.format("This library", "Lesser ", "3")),
+    ("LGPL-2.1", GNU_NOTICE.format("This library", "Lesser ", "2.1")),
+    ("AGPL-3.0", GNU_NOTICE.format("This program", "Affero ", "3")),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
 
@@ -61,8 +96,9 @@ def find_licenses(
 ) -> DataFrame:
     """``key, license, passage, score``: each document's licences.
 
-    A line, or a run of lines between blank lines, is a finding if its Dice
-    coefficient with a template is ``least`` or more.  Each licence is reported
+    A line, a run of lines between blank lines, or any stretch with as many
+    words as a template is a finding if its Dice coefficient with the template
+    is ``least`` or more.  Stretches inside a found line or run don't count.  Each licence is reported
     once per key, by its best passage, and a
     passage counts for the licence that it is closest to; of equals, the first in code point order.
     ``templates`` is a list of (licence, notice) given by the caller.
@@ -71,7 +107,8 @@ def find_licenses(
     passages of a single word.  Repeated rows with the same key give one row
     per licence.  Other columns are not read.
     """
-    forms = literal_table(docs.sparkSession, TEMPLATES if templates is None else templates, "license string, notice string")
+    templates = TEMPLATES if templates is None else templates
+    forms = literal_table(docs.sparkSession, templates, "license string, notice string")
     forms = forms.select("license", word_pairs(F.split(plain_words(F.col("notice")), " ")).alias("_form"))
     size = F.size("_form")
     ratio = least / (2 - least)
@@ -90,6 +127,11 @@ def find_licenses(
     found = pairs.join(F.broadcast(forms), "_size").withColumn("_score", score).where(F.col("_score") >= least)
     closest = found.groupBy(key, "_words").agg(F.min(F.struct(-F.col("_score"), "license")).alias("_best"))
     found = closest.select(key, "_words", (-F.col("_best.col1")).alias("_score"), "_best.license")
+    inside = _windows(docs, key, text, templates, least)
+    if inside is not None:
+        whole = found.select(F.col(key).alias("_key"), F.col("_words").alias("_whole"))
+        inside = inside.join(whole, F.col(key).eqNullSafe(F.col("_key")) & F.contains("_whole", "_words"), "left_anti")
+        found = found.unionByName(inside)
     best = F.min(F.struct((-F.col("_score")).alias("s"), F.col("_words").alias("words")))
     return found.groupBy(key, "license").agg(best.alias("_best")).select(
         key,
@@ -113,3 +155,53 @@ def _paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Runs of two or more lines between blank lines."""
     blocks = docs.where(F.col(text).contains("\n")).select(F.col(key), F.explode(F.split(F.col(text), r"\n[ \t\r]*\n")).alias("_block"))
     return blocks.where(F.col("_block").contains("\n")).select(key, plain_words(F.col("_block")).alias("_words"))
+
+
+def telling_words(notices: list[list[str]], least: float) -> list[str]:
+    """Words of which every stretch that is close enough to a notice, and as long, has one in a pair shared with it.
+
+    Such a stretch lacks few of the notice's pairs, so words that stand in more pairs than that will do.
+    """
+    common = Counter(w for n in notices for w in set(n))
+    chosen: set[str] = set()
+    for notice in notices:
+        pairs = set(zip(notice, notice[1:]))
+        # A stretch with repeated words has fewer pairs, and reaches the coefficient with fewer shared ones.
+        enough = len(pairs) - math.ceil(least / (2 - least) * len(pairs) - 1e-9) + 1
+        for word in sorted(set(notice), key=lambda w: (w not in chosen, len(w) < 6, -common[w], -len(w), w)):
+            if sum(a in chosen or b in chosen for a, b in pairs) >= enough:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def _windows(docs: DataFrame, key: str, text: str, templates: list[tuple[str, str]], least: float) -> DataFrame | None:
+    """``key, _words, _score, license`` of stretches as long as a template, laid so that a pair of telling words fits."""
+    forms = literal_table(docs.sparkSession, templates, "license string, notice string")
+    forms = forms.select("license", F.split(plain_words(F.col("notice")), " ").alias("_notice"))
+    notices = [r._notice for r in forms.collect() if len(r._notice) > 1]
+    if not notices:
+        return None
+    telling = telling_words(notices, least)
+    known = sorted({f"{a} {b}" for words in notices for a, b in zip(words, words[1:]) if a in telling or b in telling})
+    known = F.array(*map(F.lit, known))
+    longest = max(map(len, notices))
+    all_pairs = F.zip_with("_notice", F.slice("_notice", 2, F.size("_notice")), lambda a, b: F.concat(a, F.lit(" "), b))
+    forms = forms.select("license", F.size("_notice").alias("_length"), word_pairs(F.col("_notice")).alias("_form"), F.posexplode(all_pairs).alias("_offset", "_pair"))
+    forms = forms.where(F.array_contains(known, F.col("_pair")))
+
+    some = reduce(or_, [F.contains(F.lower(F.col(text)), F.lit(w)) for w in telling])
+    rows = docs.where(some).select(F.col(key), F.split(plain_words(F.col(text)), " ").alias("_all")).where(F.size("_all") > 1)
+    pair = lambda i: F.concat_ws(" ", F.get("_all", i), F.get("_all", i + 1))
+    hits = F.filter(F.sequence(F.lit(0), F.size("_all") - 2), lambda i: F.array_contains(known, pair(i)))
+    first = lambda i: F.greatest(i - longest, F.lit(0))
+    near = lambda i: F.struct(pair(i).alias("_pair"), (i - first(i)).alias("_at"), F.slice("_all", first(i) + 1, F.lit(2 * longest)).alias("_near"))
+    rows = rows.select(key, F.inline(F.transform(hits, near))).join(F.broadcast(forms), "_pair")
+    begin = F.col("_at") - F.col("_offset")
+    stretch = F.slice("_near", F.greatest(begin, F.lit(0)) + 1, F.col("_length") + F.least(begin, F.lit(0)))
+    rows = rows.withColumn("_stretch", stretch).withColumn("_pairs", word_pairs(F.col("_stretch")))
+    score = 2 * F.size(F.array_intersect("_pairs", "_form")) / (F.size("_pairs") + F.size("_form"))
+    rows = rows.withColumn("_score", score).where(F.col("_score") >= least).withColumn("_words", F.array_join("_stretch", " "))
+    best = F.min(F.struct((-F.col("_score")).alias("s"), "license", "_words")).alias("_best")
+    rows = rows.groupBy(key, "_near", "_at").agg(best)
+    return rows.select(key, "_best._words", (-F.col("_best.s")).alias("_score"), "_best.license").distinct()

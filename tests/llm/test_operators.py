@@ -280,6 +280,16 @@ def test_license_notices(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_license_notices_in_comments_and_longer_lines(spark):
+    notices = {name: notice for name, notice in licenses.TEMPLATES if len(notice) > 150}
+    mit = notices["MIT"].split(" The above")
+    header = "/*\n * Copyright someone\n *\n * " + mit[0] + "\n *\n * The above" + mit[1] + "\n */\nint main;"
+    rows = [("MIT", header), ("MIT", "This tool is small and quick. Released under the MIT License. Please send any corrections to its authors.")]
+    rows += [(name, "# " + "\n#\n# ".join(re.split(r"(?<=[.:,]) ", notice)) + "\nimport this") for name, notice in notices.items()]
+    docs = docs_of(spark, [(i, t, "s") for i, (_, t) in enumerate(rows)])
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()} == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_license_score_is_the_dice_coefficient(spark):
     found = licenses.find_licenses(docs_of(spark, [(1, "a b c d e x", "s")]), templates=[("T", "a b c d e f"), ("U", "a b c d")], least=0.5).first()
     assert (found.license, found.score) == ("T", 0.8)
