@@ -92,7 +92,7 @@ def fit_lexicon(
     most: int = 4_000,
     seed: int = 11,
 ) -> Lexicon:
-    """Learn the lexicon from at most ``most`` texts of each label, chosen by a hash of the text.
+    """Learn the lexicon from at most ``most`` different texts of each label, chosen by a hash of the text.
 
     Candidates are word beginnings of 3 to 12 letters that toxic texts have
     and others hardly do.  Those that explain most toxic texts are taken until
@@ -102,11 +102,14 @@ def fit_lexicon(
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
     by = F.xxhash64(F.lit(seed), "text")
-    sample = rows.where("toxic = 0").orderBy(by).limit(most).unionByName(rows.where("toxic = 1").orderBy(by).limit(most))
-    sample = sample.select("toxic", by.alias("doc"), folded(F.col("text")).alias("words")).dropDuplicates(["doc"])
+    hashes = rows.select("toxic", by.alias("doc")).distinct().persist()
+    picked = hashes.where("toxic = 0").orderBy("doc").limit(most).unionByName(hashes.where("toxic = 1").orderBy("doc").limit(most))
+    sample = rows.withColumn("doc", by).join(F.broadcast(picked), ["toxic", "doc"], "left_semi").dropDuplicates(["doc"])
+    sample = sample.select("toxic", "doc", folded(F.col("text")).alias("words"))
     # Few bytes but much work: without a number, Spark would leave it all to one task.
     sample = sample.repartition(4 * labelled.sparkSession.sparkContext.defaultParallelism).persist()
     n = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    hashes.unpersist()
     terms = sample.select("toxic", "doc", F.explode(beginnings("words")).alias("term"))
     least = max(3, n.get(1, 0) // 100)
     weight = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))

@@ -79,7 +79,7 @@ class UrlClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, url: str = "url", label: str = "label", most: int = 20_000, seed: int = 7) -> "UrlClassifier":
-        """Train on at most ``most`` addresses of each label, chosen by a hash of the address.
+        """Train on at most ``most`` different addresses of each label, chosen by a hash of the address.
 
         Half of them give the rates of unwanted addresses by host suffix, the
         other half trains the trees, so no address is rated by its own label.
@@ -87,7 +87,7 @@ class UrlClassifier:
         """
         rows = labelled.where(F.col(url).isNotNull() & F.col(label).isNotNull()).select(F.col(url).alias("url"), F.col(label).cast("double").alias("label"))
         order = F.xxhash64(F.lit(seed), "url")
-        picked = [rows.where(F.col("label") == v).orderBy(order, "url").limit(most) for v in (0.0, 1.0)]
+        picked = [rows.where(F.col("label") == v).distinct().orderBy(order, "url").limit(most) for v in (0.0, 1.0)]
         sample = picked[0].unionByName(picked[1]).withColumn("half", F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(2))).persist()
         rated = lexical_features(sample.where("half = 0"))
         base = rated.agg(F.avg("label")).first()[0]

@@ -237,6 +237,23 @@ def test_toxicity_learns_words_and_disguises(spark, empty):
     assert table.select(none.score(F.col("text")).alias("s")).agg(F.max("s")).first()[0] == 0
 
 
+def test_copies_do_not_crowd_out_training_examples(spark):
+    # The insults, sentences and addresses are made up for this test.
+    rows = [(" ".join(words(30, i) + ["zonker"] * (i % 2)), i % 2) for i in range(40)]
+    first = {}
+    for text, toxic in spark.createDataFrame(rows, "text string, toxic int").orderBy(F.xxhash64(F.lit(11), "text")).collect():
+        first.setdefault(toxic, text)
+    copies = [(text, toxic) for toxic, text in first.items() for _ in range(60)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows + copies, "text string, toxic int"), most=20)
+    assert any(" zonker".startswith(w) for w in lexicon.weights)
+
+    urls = [(f"https://{'win-now' if i % 2 else 'plain'}.example.net/{i}", i % 2) for i in range(80)]
+    table = spark.createDataFrame(urls, "url string, label int")
+    early = [tuple(table.where(F.col("label") == v).orderBy(F.xxhash64(F.lit(7), "url")).first()) for v in (0, 1)]
+    model = url_filter.UrlClassifier.fit(spark.createDataFrame(urls + early * 60, "url string, label int"), most=40)
+    assert all((r._unwanted >= 0.5) == r.label for r in model.unwanted(table).collect())
+
+
 def test_leaks_are_found_though_edited(spark, empty):
     items = [(i, " ".join(words(40, 1000 + i))) for i in range(5)] + [(8, None), (9, "")]
     leaked = words(40, 1002)
