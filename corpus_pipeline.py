@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import jobs, token_files
 from shelfwise.llm.decontaminate import contaminated
-from shelfwise.llm.near_dedup import one_of_each
+from shelfwise.llm.near_dedup import one_of_each, text_id
 from shelfwise.llm.source_mix import mix_sources
 from shelfwise.llm.store import stored
 
@@ -29,8 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a benchmark item."""
-    found = contaminated(docs, jobs.table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    # Rows are told by their text, as ids may be missing or repeated.
+    found = contaminated(docs.select(text_id().alias("_id"), "text"), jobs.table(spark, folder, "benchmark"), key="_id")
+    found = found.select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(found, text_id() == F.col("_leaked"), "left_anti")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,3 +36,12 @@ def test_stages(spark, tmp_path):
             want -= gone[n]
             assert sorted(r.doc_id for r in docs.collect()) == sorted(want), name
     assert 0 < docs.count() and {r.doc_id for r in docs.select("doc_id").collect()} <= want
+
+
+def test_leaks_without_an_id_are_dropped(spark, tmp_path):
+    item = " ".join(words(40, 5000))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, "start " + item), (None, "clean"), (7, item + " end"), (7, "clean too"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (7, "clean too"), (8, None)}
