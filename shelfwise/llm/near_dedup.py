@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ from shelfwise.llm.words import mixed, runs_of, slices, word_codes
 RUN = 5
 #: Texts that mostly consist of a widespread passage meet only by sketches of the rest, so there are many.
 SKETCHES = 32
-#: Texts whose first minima agree in fewer of the sketches aren't aligned; at a similarity of 0.8, 1 in 5,000 is lost by it.
-LEAST_AGREEING = 17
 LEADERS = 4
 
 
@@ -132,6 +131,16 @@ def _linked(least: float):
     return check
 
 
+def least_agreeing(least: float) -> int:
+    """In how many sketches the first minima must agree; 1 in 5,000 pairs of similarity ``least`` is lost by it at most."""
+    lost = 0.0
+    for n in range(SKETCHES):
+        lost += comb(SKETCHES, n) * least**n * (1 - least) ** (SKETCHES - n)
+        if lost > 1 / 5000:
+            return n
+    return SKETCHES
+
+
 def text_id(text: str = "text"):
     """128 bits that name a text; null for null."""
     return F.unhex(F.md5(F.col(text)))
@@ -158,7 +167,7 @@ def linked_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> Dat
     agreeing = sum(
         (F.substring("minima_a", 4 * i + 1, 4) == F.substring("minima_b", 4 * i + 1, 4)).cast("int") for i in range(SKETCHES)
     )
-    near = (F.least("runs_a", "runs_b") >= least * F.greatest("runs_a", "runs_b")) & (agreeing >= LEAST_AGREEING)
+    near = (F.least("runs_a", "runs_b") >= least * F.greatest("runs_a", "runs_b")) & (agreeing >= least_agreeing(least))
     pairs = stored(pairs.where(near).select("a", "b"), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sides = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")

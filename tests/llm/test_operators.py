@@ -59,6 +59,10 @@ def test_near_duplicates_group_copies_and_edits(spark, empty):
     assert near_dedup.similarity(a, b, 0.8) < 0.8 < len(np.intersect1d(a, b)) / len(np.union1d(a, b))
 
 
+def test_fewer_sketches_must_agree_at_lower_similarity():
+    assert [near_dedup.least_agreeing(x) for x in (0.5, 0.6, 0.8, 1.0)] == [6, 9, 17, 32]
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (50, 61)], "a long, b long")
     roots = {r.id: r.root for r in near_dedup.components(links).collect()}
