@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import importance, knn_join, sharding, token_files, url_filter
 from shelfwise.llm.decontaminate import contaminated
+from shelfwise.llm.language_model import LanguageModel
 from shelfwise.llm.licenses import find_licenses
 from shelfwise.llm.near_dedup import near_duplicates
 from shelfwise.llm.source_mix import mix_sources
@@ -154,3 +155,13 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents."""
     return find_licenses(table(spark, folder, "documents"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by a model learned from nine documents in ten."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    model = LanguageModel.fit(docs.where(~apart))
+    return model.score(docs).select(
+        "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
