@@ -33,10 +33,12 @@ END = np.uint64(0x5DEECE66D)
 #: Weight of a word's own frequency against its counts after one word.
 MU = 100.0
 #: Tokens that a filter is made for, so that one task can build it.
-FILTER_TOKENS = 1 << 24
+FILTER_TOKENS = 1 << 22
 #: A word's pairs share a filter, unless the word is found more often than this.
 FREQUENT = FILTER_TOKENS >> 2
 PAIR_BITS = np.uint64(40)
+#: Tokens that a task counts together.
+CHUNK = 1 << 22
 #: Filters' cells (64 bits) for each entry: one entry in 5 cells, with 4 bits set.
 ENTRIES_A_CELL = 5
 #: Bytes of filters and word counts that workers receive at a time.
@@ -68,7 +70,7 @@ def counted(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return codes[first], sizes
 
 
-def chunks(batches: Iterator[pa.RecordBatch], most: int = FILTER_TOKENS >> 2) -> Iterator[np.ndarray]:
+def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK) -> Iterator[np.ndarray]:
     """Tokens of many texts together."""
     held, size = [], 0
     for batch in batches:
