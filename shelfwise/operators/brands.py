@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import col_of, split_keep_inner
+from shelfwise.functions.text import col_of, normalize_term, split_keep_inner
+from shelfwise.operators.groups import smallest_linked
 
 IDEOGRAPHIC_COMMA = "、"
 SLASH = "/"
@@ -44,3 +45,23 @@ def brand_terms(df: DataFrame, col: str = "value") -> DataFrame:
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+def known_aliases(value: str | Column) -> Column:
+    """Distinct aliases of a brand value, normalised like dictionary terms; ``null`` and blanks are none."""
+    terms = F.transform(brand_aliases(value), normalize_term)
+    return F.array_distinct(F.filter(terms, lambda t: ~t.isin("", "null")))
+
+
+def brand_groups(values: DataFrame, col: str = "value") -> DataFrame:
+    """``term, brand``: every known alias with the smallest one of its brand.
+
+    Aliases belong to one brand if a value holds both, or if a chain of values
+    links them.
+    """
+    # Brand values repeat heavily; one row for each is left.
+    aliases = values.select(known_aliases(col).alias("terms")).where(F.size("terms") > 0).distinct().checkpoint()
+    links = aliases.select(F.explode(F.expr("slice(terms, 2, size(terms))")).alias("term"), F.get("terms", 0).alias("first"))
+    linked = smallest_linked(links)
+    terms = aliases.select(F.explode("terms").alias("term")).distinct()
+    return terms.join(linked, "term", "left").select("term", F.coalesce("smallest", "term").alias("brand"))

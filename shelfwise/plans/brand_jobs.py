@@ -93,3 +93,14 @@ EXTEND_LEXICON_WITH_BRANDS_SQL = BRAND_ALIASES_SQL + """, normalised AS (
 )
 SELECT term FROM normalised WHERE term <> '' AND term NOT IN (SELECT term FROM words)
 """
+
+# The aliases of each value in ``brand_values``, normalised like dictionary terms (to follow other common table expressions).
+ALIASES_OF_SQL = """
+, cut AS (
+  SELECT value, CASE WHEN contains(value, '、') THEN '、' ELSE '/' END AS separator FROM brand_values
+), aliases_of AS (
+  SELECT value, regexp_replace(lower(translate(alias, '""" + FULL_WIDTH_SQL + "', '" + HALF_WIDTH_SQL + r"""')),
+                               '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS term
+  FROM (SELECT value, unnest(string_split(value, separator)) AS alias FROM cut)
+)
+"""
