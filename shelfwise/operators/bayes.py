@@ -27,18 +27,20 @@ import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import col_of
 from shelfwise.operators.features import NUM_FEATURES, explode_vector, tokenize_words
 from shelfwise.operators.segment import Segmenter, render_tokens
+from shelfwise.operators.term_counts import bucket_idf, count_terms, texts_per_label, weighted_terms
 from shelfwise.sources.lexicon import STOP, WORD
 
 BARE_KIND = "bare_classifier"
@@ -163,8 +165,8 @@ def add_words(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
 class TextCategoryModel:
     """Segmentation, hashing, IDF and naive Bayes fitted as one unit.
 
-    ``features`` is a Spark ML ``PipelineModel`` of ``HashingTF``,
-    ``IDFModel`` and ``NaiveBayesModel`` reading the ``words`` column.
+    ``features`` is a Spark ML ``PipelineModel`` reading the ``words`` column:
+    ``HashingTF``, the product with each bucket's IDF, and ``NaiveBayesModel``.
     """
 
     segmenter: Segmenter
@@ -176,10 +178,6 @@ class TextCategoryModel:
     def codec(self) -> LabelCodec:
         return LabelCodec(self.labels)
 
-    @property
-    def idf_model(self):
-        return self.features.stages[1]
-
     @property
     def classifier(self) -> BareClassifier:
         return BareClassifier(self.features.stages[2], self.labels)
@@ -227,16 +225,6 @@ class TextCategoryModel:
                    meta.get("params", {}))
 
 
-def text_pipeline(smoothing: float = 1.0, num_features: int = NUM_FEATURES, min_doc_freq: int = 0) -> Pipeline:
-    return Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=min_doc_freq),
-        NaiveBayes(featuresCol="_features", labelCol="_label_index", smoothing=smoothing,
-                   modelType="multinomial", predictionCol="_position", probabilityCol="_posterior",
-                   rawPredictionCol="_raw"),
-    ])
-
-
 def class_sums(features: DataFrame, labels: list[int], num_features: int, features_col: str = "_features",
                label_col: str = "_label_index") -> DataFrame:
     """One weighted row per class: weight ``n[c]`` and features ``w[c, :] / n[c]``.
@@ -250,6 +238,10 @@ def class_sums(features: DataFrame, labels: list[int], num_features: int, featur
     entries = explode_vector(features, features_col, [label_col], "bucket", "x")
     sums = entries.groupBy(label_col, "bucket").agg(F.sum("x").alias("w"))
     counts = features.groupBy(label_col).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+    return _class_rows(sums, counts, num_features, features_col, label_col)
+
+
+def _class_rows(sums: DataFrame, counts: DataFrame, num_features: int, features_col: str, label_col: str) -> DataFrame:
     # At most num_features entries per class: bounded by the model, not the rows.
     per_class = sums.groupBy(label_col).agg(
         F.array_sort(F.collect_list(F.struct(F.col("bucket").cast("int").alias("i"), F.col("w").alias("v"))))
@@ -271,36 +263,54 @@ def _mean_vector_udf(num_features: int):
     return F.udf(build, VectorUDT())
 
 
-def fit_text_models(train_words: DataFrame, segmenter: Segmenter, smoothings: Sequence[float],
-                    num_features: int = NUM_FEATURES, min_doc_freq: int = 0,
-                    label_col: str = "label") -> Iterator[TextCategoryModel]:
-    """Fit hashing, IDF and naive Bayes on rows that carry ``words``, once per smoothing value.
+def models_of_counts(counts: DataFrame, segmenter: Segmenter, smoothings: Sequence[float] = (1.0,),
+                     num_features: int = NUM_FEATURES, min_doc_freq: int = 0) -> Iterator[TextCategoryModel]:
+    """Naive Bayes models from term counts (see :mod:`shelfwise.operators.term_counts`), one per smoothing value.
 
-    Smoothing only matters in the last step, so all models share the hashed
-    term counts, the IDF and the one weighted row per class that
-    :func:`class_sums` builds.  Models come one by one, as each holds a number
-    for every class and bucket on the driver.
+    No text is read: IDF weights, priors and likelihoods all follow from the
+    counts.  Models come one by one, as each holds a number for every class and
+    bucket on the driver.
     """
-    hashing, idf, nb = text_pipeline(1.0, num_features, min_doc_freq).getStages()
-    # Hashed term counts are the one input of every pass; keep them, not the words.
-    tf = hashing.transform(train_words.select("words", F.col(label_col).alias("label"))).select("_tf", "label")
-    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     per_class = None
     try:
-        labels = class_labels(tf, "label")
-        idf_model = idf.fit(tf)
-        indexed = idf_model.transform(tf.withColumn("_label_index", LabelCodec(labels).index("label")))
-        per_class = class_sums(indexed, labels, num_features).persist(StorageLevel.MEMORY_AND_DISK)
+        texts = texts_per_label(counts)
+        labels, total = list(texts), sum(texts.values())
+        found = bucket_idf(counts, total, min_doc_freq).persist(StorageLevel.MEMORY_AND_DISK)
+        idf = np.full(num_features, 0.0 if min_doc_freq > 0 else np.log(total + 1.0))
+        # One number for each bucket: bounded by the model.
+        known = found.toArrow()
+        idf[known["bucket"].to_numpy()] = known["idf"].to_numpy()
+        index = LabelCodec(labels).index("label")
+        sums = weighted_terms(counts, found).withColumn("_label_index", index)
+        sizes = counts.sparkSession.createDataFrame([(float(i), float(n)) for i, n in enumerate(texts.values())], "_label_index double, _weight double")
+        per_class = _class_rows(sums, sizes, num_features, "_features", "_label_index").persist(StorageLevel.MEMORY_AND_DISK)
+        hashing = HashingTF(inputCol="words", outputCol="_tf", numFeatures=num_features)
+        weights = ElementwiseProduct(inputCol="_tf", outputCol="_features", scalingVec=Vectors.dense(idf))
+        nb = NaiveBayes(featuresCol="_features", labelCol="_label_index", weightCol="_weight", modelType="multinomial",
+                        predictionCol="_position", probabilityCol="_posterior", rawPredictionCol="_raw")
         for a in smoothings:
-            nb_model = nb.copy().setWeightCol("_weight").setSmoothing(float(a)).fit(per_class)
-            params = {"smoothing": float(a), "num_features": num_features, "min_doc_freq": min_doc_freq}
-            yield TextCategoryModel(segmenter, PipelineModel(stages=[hashing, idf_model, nb_model]), labels, params)
+            model = nb.copy().setSmoothing(float(a)).fit(per_class)
+            params = {"smoothing": float(a), "num_features": num_features, "min_doc_freq": min_doc_freq, "texts": total}
+            yield TextCategoryModel(segmenter, PipelineModel(stages=[hashing, weights, model]), labels, params)
+        found.unpersist()
     finally:
-        tf.unpersist()
+        counts.unpersist()
         if per_class is not None:
             per_class.unpersist()
 
 
+def fit_text_models(train_words: DataFrame, segmenter: Segmenter, smoothings: Sequence[float],
+                    num_features: int = NUM_FEATURES, min_doc_freq: int = 0,
+                    label_col: str = "label") -> Iterator[TextCategoryModel]:
+    """Fit hashing, IDF and naive Bayes on rows that carry ``words``, once per smoothing value.
+
+    The rows are read once, to count their terms.
+    """
+    rows = train_words.select("words", F.col(label_col).alias("label"))
+    return models_of_counts(count_terms(rows, num_features=num_features), segmenter, smoothings, num_features, min_doc_freq)
+
+
 def fit_text_model(train_words: DataFrame, segmenter: Segmenter, smoothing: float = 1.0, **params) -> TextCategoryModel:
     """The model of :func:`fit_text_models` for one smoothing value."""
     [model] = fit_text_models(train_words, segmenter, [smoothing], **params)
@@ -314,33 +324,26 @@ def fit_text_model_on_text(train: DataFrame, segmenter: Segmenter, text_col: str
     return fit_text_model(seg, segmenter, label_col=label_col, **params)
 
 
-def naive_bayes_table(train_features: DataFrame, labels: list[int], smoothing: float = 1.0,
-                      num_features: int = NUM_FEATURES) -> DataFrame:
+def naive_bayes_table(counts: DataFrame, smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> DataFrame:
     """Model parameters as a table: ``label, bucket, log_prior, log_likelihood``.
 
-    One row per class and bucket seen in training.  Computed with
-    distributed aggregations from rows carrying ``label``, ``tf`` and
-    ``features``: per-class row counts, per-(class, bucket) weight sums and
-    per-class weight totals.
+    One row per class and bucket that occurs in any class, from term counts.
     """
     a = float(smoothing)
-    k = len(labels)
-    counts = train_features.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    m = train_features.count()
-    weights = explode_vector(train_features, "features", ["label"], "bucket", "x")
-    w = weights.groupBy("label", "bucket").agg(F.sum("x").alias("w_cj"))
-    totals = w.groupBy("label").agg(F.sum("w_cj").alias("w_c"))
-    buckets = (
-        train_features.select(F.explode(F.unwrap_udt(F.col("tf"))["indices"]).alias("bucket")).distinct()
-    )
-    label_array = F.array(*[F.lit(int(v)) for v in labels]).cast("array<int>")
-    grid = buckets.select("bucket", F.explode(label_array).alias("label"))
-    class_stats = counts.join(totals, "label", "left")
-    out = grid.join(w, ["label", "bucket"], "left").join(F.broadcast(class_stats), "label")
+    texts = texts_per_label(counts)
+    total = sum(texts.values())
+    idf = bucket_idf(counts, total)
+    w = weighted_terms(counts, idf)
+    # One row per class.
+    sizes = counts.sparkSession.createDataFrame(list(texts.items()), "label int, n long")
+    classes = sizes.join(w.groupBy("label").agg(F.sum("w").alias("w_c")), "label", "left")
+    labels = F.array(*map(F.lit, texts)).cast("array<int>")
+    grid = idf.select("bucket", F.explode(labels).alias("label"))
+    out = grid.join(w, ["label", "bucket"], "left").join(F.broadcast(classes), "label")
     return out.select(
         F.col("label").cast("int"),
         F.col("bucket").cast("int"),
-        F.log((F.col("n") + a) / F.lit(m + k * a)).alias("log_prior"),
-        F.log((F.coalesce(F.col("w_cj"), F.lit(0.0)) + a) / (F.coalesce(F.col("w_c"), F.lit(0.0)) + num_features * a))
+        F.log((F.col("n") + a) / F.lit(total + len(texts) * a)).alias("log_prior"),
+        F.log((F.coalesce(F.col("w"), F.lit(0.0)) + a) / (F.coalesce(F.col("w_c"), F.lit(0.0)) + num_features * a))
         .alias("log_likelihood"),
     )

@@ -29,6 +29,7 @@ from shelfwise.operators.features import hashing_tf, keyed_side
 from shelfwise.operators.metrics import accuracy, confusion_matrix, per_class_metrics, summary
 from shelfwise.operators.metrics import weighted_f1 as weighted_f1_of
 from shelfwise.operators.segment import Segmenter
+from shelfwise.operators.term_counts import count_terms
 from shelfwise.plans import inputs
 from shelfwise.plans.corpus_jobs import KEY, corpus_rows
 from shelfwise.plans.workspace import fresh_path, output_path
@@ -72,9 +73,9 @@ def fit_corpus_model(spark: SparkSession, folder: str, smoothing: float = 1.0) -
 
 def fit_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) -> DataFrame:
     """The corpus model's parameters: ``label, bucket, log_prior, log_likelihood``."""
-    cm = fit_corpus_model(spark, folder, smoothing)
-    train = cm.model.tfidf(cm.train.select("label", "words"))
-    return naive_bayes_table(train, cm.model.labels, smoothing, cm.model.params["num_features"])
+    train = corpus_rows(spark, folder, inputs.segmenter(spark, folder)).where(F.col("side") == "train")
+    # Texts are segmented once; everything else follows from the counts.
+    return naive_bayes_table(count_terms(train).checkpoint(), smoothing)
 
 
 def predict_categories(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from shelfwise.operators.bayes import (
 from shelfwise.operators.features import hashing_tf, idf_table, keyed_side
 from shelfwise.operators.metrics import accuracy, confusion_matrix, summary, weighted_f1
 from shelfwise.operators.segment import Segmenter
+from shelfwise.operators.term_counts import count_terms
 
 ROWS = [(0, "book book"), (2, "cow milk"), (2, "cow cow milk"), (19, "goat milk")]
 
@@ -46,8 +47,7 @@ def test_labels_with_gaps_decode_to_values(spark, toy):
 
 def test_parameter_table_matches_the_fitted_model(spark, toy):
     df, model = toy
-    train = model.tfidf(df)
-    table = naive_bayes_table(train, model.labels, 1.0).collect()
+    table = naive_bayes_table(count_terms(df), 1.0).collect()
     nb = model.classifier.model
     theta = nb.theta.toArray()
     pi = nb.pi.toArray()
