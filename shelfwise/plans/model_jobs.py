@@ -9,6 +9,7 @@ hash of the text, and IDF and the classifier are fitted on the training side.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -180,12 +181,26 @@ def validation_f1(pred: DataFrame) -> float:
     return weighted_f1_of(confusion_matrix(pred)).first()[0]
 
 
+def predict_with_all(models: list[TextCategoryModel], rows: DataFrame) -> DataFrame:
+    """``label, model, predicted_label`` for each row and each model's place in the list.
+
+    The models differ in their classifier only, so all share the rows' features.
+    """
+    out = models[0].tfidf(rows).select("label", "features")
+    for i, m in enumerate(models):
+        out = m.classifier.predict(out).withColumnRenamed("predicted_label", f"_{i}").drop("probability")
+    each = F.array(*[F.struct(F.lit(i).alias("model"), F.col(f"_{i}").alias("predicted_label")) for i in range(len(models))])
+    return out.select("label", F.inline(each))
+
+
 def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID, key: str = "text",
-                      train_percent: int = TUNE_TRAIN_PERCENT, seed: int = TUNE_SEED, metric=validation_f1, **params) -> TuningResult:
+                      train_percent: int = TUNE_TRAIN_PERCENT, seed: int = TUNE_SEED, metric=validation_f1,
+                      parallelism: int = 8, **params) -> TuningResult:
     """Pick smoothing by ``metric`` (weighted F1) on a keyed split of ``train_rows``.
 
-    IDF and class sums of the inner ``train_percent`` are made once for the
-    whole grid, and each value is scored on the other rows; the first best
+    Terms of the inner ``train_percent`` are counted once for the whole grid.
+    ``parallelism`` values at a time are scored in one pass over the other rows,
+    with that many models in memory; the first best
     value is refitted on all of ``train_rows``.  Labels are indexed from the
     rows each fit sees, so a class missing from the inner part counts as a
     miss instead of failing.  ``params``, such as ``num_features``, go to each fit.
@@ -197,7 +212,11 @@ def tune_smoothing_on(train_rows: DataFrame, seg: Segmenter, grid=DEFAULT_GRID,
     try:
         candidates = fit_text_models(rows.where(F.col("_inner") == "train"), seg, grid, **params)
         validation = rows.where(F.col("_inner") == "test")
-        scores = [(m.params["smoothing"], float(metric(m.predict_words(validation)))) for m in candidates]
+        scores = []
+        while models := list(islice(candidates, parallelism)):
+            predicted = predict_with_all(models, validation).persist(StorageLevel.MEMORY_AND_DISK)
+            scores += [(m.params["smoothing"], float(metric(predicted.where(F.col("model") == i)))) for i, m in enumerate(models)]
+            predicted.unpersist()
         chosen = max(scores, key=lambda s: s[1])[0]
         final = fit_text_model(rows, seg, smoothing=chosen, **params)
     finally:

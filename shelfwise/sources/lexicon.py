@@ -53,7 +53,7 @@ def load_dictionary_files(spark: SparkSession, word_paths: Sequence[str],
     parts = []
     for paths, kind in ((list(word_paths), WORD), (list(stop_paths), STOP)):
         if paths:
-            parts.append(spark.read.text(paths).select("value", F.lit(kind).alias("kind")))
+            parts.append(spark.read.text(paths, lineSep="\n").select("value", F.lit(kind).alias("kind")))
     if not parts:
         return spark.createDataFrame([], "term string, kind string")
     terms = parts[0]
