@@ -16,8 +16,9 @@ Two interchangeable execution paths produce identical tokens:
   JVM, inside whole-stage code generation; the regex literal grows with the
   dictionary, so this path is used for dictionaries up to
   ``REGEX_TERM_LIMIT`` words.
-* ``python``: for larger dictionaries, a character trie is broadcast once
-  to the executors and an Arrow-batched pandas UDF walks it.
+* ``python``: for larger dictionaries, a trie in one sorted array of numbers is
+  broadcast to the executors, and an Arrow-batched pandas UDF matches all
+  characters of many texts at once.  A million words take some 40 MB a worker.
 
 The dictionary is a dimension table that is held whole by the driver and every
 task; it is never derived from the rows being segmented.
@@ -26,9 +27,9 @@ task; it is never derived from the rows being segmented.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,27 +51,29 @@ DISPATCH_FANOUT = 16
 _END = ""
 
 
-@dataclass(frozen=True)
-class CharacterClasses:
-    """Han characters, and run characters: letters and decimal digits that are not Han."""
+#: Classes of characters in :func:`class_table`.
+RUN, HAN = 1, 2
 
-    run: frozenset[str]
-    han: frozenset[str]
 
+def classified(chars: str) -> tuple[str, str]:
+    """The run characters and the Han characters among ``chars``, as the running JVM has them.
 
-@cache
-def character_classes() -> CharacterClasses:
-    """The classes as the running JVM has them, for every Unicode character.
-
-    Both execution paths use these, so tokens never depend on which path a
+    Both execution paths ask the JVM, so tokens never depend on which path a
     dictionary's size selects, nor on the Unicode version of Python.
     """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    found = SparkSession.active().createDataFrame([(every,)], "every string").select(
-        *[F.array_join(F.regexp_extract_all("every", F.lit(f"{c}++"), F.lit(0)), "") for c in (JAVA_RUN, JAVA_HAN)]
+    found = SparkSession.active().createDataFrame([(chars,)], "chars string").select(
+        *[F.array_join(F.regexp_extract_all("chars", F.lit(f"{c}++"), F.lit(0)), "") for c in (JAVA_RUN, JAVA_HAN)]
     )
-    run, han = found.first()
-    return CharacterClasses(frozenset(run), frozenset(han))
+    return tuple(found.first())
+
+
+@cache
+def class_table() -> np.ndarray:
+    """``RUN``, ``HAN`` or 0 for every code point, and 0 for one more that stands between texts."""
+    table = np.zeros(0x110001, np.uint8)
+    for kind, chars in zip((RUN, HAN), classified("".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))):
+        table[np.frombuffer(chars.encode("utf-32-le"), np.uint32)] = kind
+    return table
 
 
 def _java_escape(ch: str) -> str:
@@ -91,7 +94,7 @@ def build_trie(terms: Iterable[str]) -> dict:
     return root
 
 
-def trie_regex(terms: Iterable[str], run: frozenset[str] | None = None) -> str:
+def trie_regex(terms: Iterable[str]) -> str:
     """Java regex matching the longest term at a position, with the run guard.
 
     Children of a trie node start with distinct characters, so at most one
@@ -99,7 +102,8 @@ def trie_regex(terms: Iterable[str], run: frozenset[str] | None = None) -> str:
     and backtrack to the shorter one.  A term ending in a run character is
     accepted only if no run character follows it.
     """
-    run = character_classes().run if run is None else run
+    terms = list(terms)
+    run = set(classified("".join({t[-1] for t in terms if t}))[0])
 
     def dispatch(kids: list[str], branches: list[str]) -> str:
         # Many children: split them by code-point range, so a position that
@@ -138,48 +142,72 @@ def trie_regex(terms: Iterable[str], run: frozenset[str] | None = None) -> str:
     return "|".join(parts)
 
 
+def flat_trie(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The trie of ``words`` as ``keys, ends``.
+
+    Node 0 is the root, and key i belongs to node i + 1: its parent's number
+    times 2^21 plus its character.  Keys are in order, so a child is found by
+    binary search.  ``ends`` tells for each node whether a word ends there.
+    """
+    words = sorted(set(words) - {""})
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    start = np.cumsum(sizes) - sizes
+    node, keys, ends, depth, nodes = np.zeros(len(words), np.int64), [], [np.zeros(1, bool)], 0, 1
+    while len(some := np.flatnonzero(sizes > depth)):
+        # Words are in order, so those that share a beginning lie side by side.
+        key = (node[some] << 21) | chars[start[some] + depth]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        node[some] = nodes - 1 + np.cumsum(new)
+        keys.append(key[new])
+        ends.append(np.zeros(int(new.sum()), bool))
+        depth, nodes = depth + 1, nodes + int(new.sum())
+        ends[-1][node[some][sizes[some] == depth] - (nodes - len(ends[-1]))] = True
+    return np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate(ends)
+
+
 def _forward_maximum_matcher():
     # Made inside a closure, so that it is sent to Python workers whole and
     # executors need no copy of this package.
-    end_mark = _END
-
-    def segment(text: str | None, trie: dict, run: frozenset, han: frozenset) -> list[str]:
-        """Forward maximum matching over one normalised string (Python path)."""
-        if not text:
-            return []
-        out: list[str] = []
-        i, n = 0, len(text)
-        while i < n:
-            node, j, best = trie, i, -1
-            while j < n:
-                node = node.get(text[j])
-                if node is None:
-                    break
-                j += 1
-                if end_mark in node and not (j < n and text[j - 1] in run and text[j] in run):
-                    best = j
-            if best > i:
-                out.append(text[i:best])
-                i = best
-                continue
-            ch = text[i]
-            if ch in run:
-                j = i + 1
-                while j < n and text[j] in run:
-                    j += 1
-                out.append(text[i:j])
-                i = j
-            elif ch in han:
-                out.append(ch)
-                i += 1
-            else:
-                i += 1
+    run_kind, between = RUN, 0x110000
+
+    def segment(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> list[list[str]]:
+        """Forward maximum matching over normalised texts."""
+        codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        stops = np.cumsum(sizes + 1) - 1
+        codes[stops] = between
+        kind = classes[codes]
+        run = kind == run_kind
+        # The longest word from each place, found for all places at once, character by character.
+        longest = np.zeros(len(codes), np.int64)
+        at, node, depth = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
+        while len(at) and len(keys):
+            key = (node << 21) | codes[at + depth]
+            child = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            found = keys[child] == key
+            at, node, depth = at[found], child[found] + 1, depth + 1
+            whole = at[ends[node] & ~(run[at + depth - 1] & run[at + depth])]
+            longest[whole] = depth
+        # Failing a word, the rest of a run or one character.
+        run_stops = np.flatnonzero(~run)
+        rest = run_stops[np.searchsorted(run_stops, np.arange(len(codes)))] - np.arange(len(codes))
+        step = np.where(longest > 0, longest, np.maximum(rest, 1)).tolist()
+        token = ((longest > 0) | (kind > 0)).tolist()
+        out = []
+        for text, start, stop in zip(texts, (stops - sizes).tolist(), stops.tolist()):
+            found, i = [], start
+            while i < stop:
+                if token[i]:
+                    found.append(text[i - start : i - start + step[i]])
+                i += step[i]
+            out.append(found)
         return out
 
     return segment
 
 
-segment_python = _forward_maximum_matcher()
+segment_texts = _forward_maximum_matcher()
 
 
 class Segmenter:
@@ -271,11 +299,19 @@ def drop_empty(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
 
 
 def _python_segment_udf(words: list[str]):
-    classes = character_classes()
-    shared = SparkSession.active().sparkContext.broadcast((build_trie(words), classes.run, classes.han))
+    shared = SparkSession.active().sparkContext.broadcast((*flat_trie(words), class_table()))
+    match, together = segment_texts, 1 << 20
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment_batch(texts):
-        return texts.map(lambda t: segment_python(t, *shared.value))
+        texts = texts.fillna("")
+        # Texts are matched some million characters at a time.
+        part = (texts.str.len().cumsum() // together).to_numpy()
+        out = texts.copy()
+        tokens = []
+        for _, some in texts.groupby(part, sort=True):
+            tokens += match(some.tolist(), *shared.value)
+        out[:] = tokens
+        return out
 
     return segment_batch

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.segment import Segmenter, build_trie, character_classes, segment_python
+from shelfwise.operators.segment import Segmenter, class_table, flat_trie, segment_texts
 from shelfwise.plans import inputs
 
 WORDS = ["今天", "不是", "一个", "好天气", "天气", "因为", "下了", "暴雨", "蓝河", "羊奶粉", "奶粉", "婴幼儿",
@@ -59,9 +59,15 @@ def test_both_paths_agree_on_the_corpus(spark, sf001):
 
 
 def test_python_segmenter_on_its_own():
-    trie = build_trie(["ray", "1-3"])
-    classes = character_classes()
-    assert segment_python("rayon ray 1-36 1-3", trie, classes.run, classes.han) == ["rayon", "ray", "1", "36", "1-3"]
+    trie = flat_trie(["ray", "1-3"])
+    assert segment_texts(["rayon ray 1-36 1-3", "", "ray"], *trie, class_table()) == [["rayon", "ray", "1", "36", "1-3"], [], ["ray"]]
+
+
+def test_a_million_words_fit_one_worker(spark):
+    words = [f"词{i:x}奶{i % 977}" for i in range(1_000_000)]
+    keys, ends = flat_trie(words)
+    assert keys.nbytes + ends.nbytes < 100_000_000 and ends.sum() == len(words)
+    assert segment_texts(["x词f423f奶528，词zz奶"], keys, ends, class_table()) == [["x", "词f423f奶528", "词", "zz", "奶"]]
 
 
 def test_both_paths_class_every_character_alike(spark):
