@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +31,9 @@ class Seeds:
     scores ``least`` has ``needed`` runs at least, and is ``longest`` words long at most.
     """
 
-    def __init__(self, items: pd.DataFrame, least: float):
-        self.ids = items["item_id"].to_numpy()
-        codes, starts = word_codes(pa.array(items["text"], pa.string()))
+    def __init__(self, items: pa.Table, least: float):
+        self.ids = pa.concat_arrays(items["item_id"].chunks) if items.num_rows else pa.nulls(0)
+        codes, starts = word_codes(pa.array(items["text"].to_pylist(), pa.string()))
         self.words = [codes[a:b] for a, b in zip(starts, starts[1:])]
         runs = [np.unique(runs_of(w, RUN)) if len(w) >= LEAST_WORDS else w[:0] for w in self.words]
         item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
@@ -133,7 +132,7 @@ def contaminated(
 
     The benchmark is searched for in parts of about ``part_bytes`` of text; only
     a part is held by the driver and the tasks at a time.  Items of fewer
-    than three words, null and empty texts are never found.  Repeated document
+    than three words, null and empty texts are never found; items without an id are.  Repeated document
     rows give one row per item, and so do repeated passages in a document.
     """
     spark = docs.sparkSession
@@ -145,7 +144,7 @@ def contaminated(
     results = []
     for i in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i)
-        seeds = Seeds(own.toPandas(), least)
+        seeds = Seeds(own.toArrow(), least)
         if not len(seeds.run):
             continue
         results.append(stored(texts.mapInArrow(_searching(seeds, least), "doc_id {}, item_id {}, score double, last_word long".format(*kinds)), "leaks"))
@@ -166,7 +165,7 @@ def _searching(seeds: Seeds, least: float):
                 if found:
                     doc, item, score, last = zip(*found)
                     yield pa.record_batch(
-                        [part.column("doc_id").take(pa.array(doc)), pa.array(seeds.ids[list(item)]), pa.array(score), pa.array(last, pa.int64())],
+                        [part.column("doc_id").take(pa.array(doc)), seeds.ids.take(pa.array(item)), pa.array(score), pa.array(last, pa.int64())],
                         names=["doc_id", "item_id", "score", "last_word"],
                     )
 

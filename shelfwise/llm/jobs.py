@@ -19,7 +19,7 @@ from shelfwise.llm.language_model import LanguageModel
 from shelfwise.llm.licenses import find_licenses
 from shelfwise.llm.near_dedup import near_duplicates
 from shelfwise.llm.source_mix import mix_sources
-from shelfwise.llm.toxicity import Lexicon, fit_lexicon
+from shelfwise.llm.toxicity import Lexicon, fit_lexicon, pick_labelled
 
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -137,7 +137,7 @@ def held_out(doc_id: Column) -> Column:
 def toxic_lexicon(spark: SparkSession, folder: str) -> Lexicon:
     """Learned from the labelled documents that aren't held out."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return fit_lexicon(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_lexicon(pick_labelled(table(spark, folder, "documents"), labels))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import literal_table
+from shelfwise.llm.store import literal_table, stored
 
 BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -126,7 +126,8 @@ def find_licenses(
     score = 2 * shared / (F.size("_pairs") + F.size("_form"))
     found = pairs.join(F.broadcast(forms), "_size").withColumn("_score", score).where(F.col("_score") >= least)
     closest = found.groupBy(key, "_words").agg(F.min(F.struct(-F.col("_score"), "license")).alias("_best"))
-    found = closest.select(key, "_words", (-F.col("_best.col1")).alias("_score"), "_best.license")
+    # Read twice: as findings, and as places in which no further stretch counts.
+    found = stored(closest.select(key, "_words", (-F.col("_best.col1")).alias("_score"), "_best.license"), "license-passages")
     inside = _windows(docs, key, text, templates, least)
     if inside is not None:
         whole = found.select(F.col(key).alias("_key"), F.col("_words").alias("_whole"))

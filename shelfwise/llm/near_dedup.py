@@ -4,7 +4,7 @@ A text is taken as its runs of five words, each labelled with how often it
 occurred before.  A sketch is the pair of runs with the smallest hashes, in the
 order in which the text has them, so texts share sketches when they agree in
 content and in order.  Texts that share one are aligned, and are linked when
-enough of their runs match in order.  Linked texts form groups.
+runs that match in order hold enough of their words.  Linked texts form groups.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ RUN = 5
 #: Texts that mostly consist of a widespread passage meet only by sketches of the rest, so there are many.
 SKETCHES = 32
 LEADERS = 4
+#: An edited word breaks up to five runs: texts whose words match to 0.8 share this much of their runs at least,
+#: unless their edits are spread worst.
+SHARED_RUNS = 0.5
 
 
 def labelled_runs(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,32 +92,45 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
-    """How many values two sequences of distinct values can match in order.
+def in_order(a: np.ndarray, b: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the most values that two sequences of distinct values can match in order.
 
     Only matches within ``band`` places of the diagonal count.
     """
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
-    line = at_b[near][np.argsort(at_a[near])]
-    if (np.diff(line) > 0).all():
-        return len(line)
-    ends: list[int] = []
-    for x in line.tolist():
+    order = np.argsort(at_a[near])
+    at_a, at_b = at_a[near][order], at_b[near][order]
+    if (np.diff(at_b) > 0).all():
+        return at_a, at_b
+    # The last match of the best chain of each length, and the match before each one.
+    ends, last, before = [], [], []
+    for n, x in enumerate(at_b.tolist()):
         i = bisect_left(ends, x)
-        ends[i : i + 1] = [x]
-    return len(ends)
+        ends[i : i + 1], last[i : i + 1] = [x], [n]
+        before.append(last[i - 1] if i else -1)
+    chain, n = [], last[-1]
+    while n >= 0:
+        chain.append(n)
+        n = before[n]
+    return at_a[chain[::-1]], at_b[chain[::-1]]
+
+
+def words_in(places: np.ndarray) -> int:
+    """How many words the runs at these ascending places hold together."""
+    return int(np.minimum(np.diff(places), RUN).sum()) + RUN if len(places) else 0
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Runs matched in order, as a share of all distinct runs of both.
+    """Words in runs that match in order, as a share of all words of both texts, given by their runs.
 
-    The band is as wide as two texts of similarity ``least`` can drift apart.
+    A single edited word costs little more than itself.  The band is as wide as
+    two texts of similarity ``least`` can drift apart.
     """
     if not len(a) or not len(b) or min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
-    same = in_order(a, b, int((1 - least) * (len(a) + len(b))) + 1)
-    return same / (len(a) + len(b) - same)
+    same = min(map(words_in, in_order(a, b, int((1 - least) * (len(a) + len(b))) + 1)))
+    return same / (len(a) + len(b) + 2 * (RUN - 1) - same)
 
 
 def _linked(least: float):
@@ -132,7 +148,7 @@ def _linked(least: float):
 
 
 def least_agreeing(least: float) -> int:
-    """In how many sketches the first minima must agree; 1 in 5,000 pairs of similarity ``least`` is lost by it at most."""
+    """In how many sketches the first minima must agree; 1 in 5,000 pairs that share ``least`` of their runs is lost by it at most."""
     lost = 0.0
     for n in range(SKETCHES):
         lost += comb(SKETCHES, n) * least**n * (1 - least) ** (SKETCHES - n)
@@ -167,7 +183,7 @@ def linked_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> Dat
     agreeing = sum(
         (F.substring("minima_a", 4 * i + 1, 4) == F.substring("minima_b", 4 * i + 1, 4)).cast("int") for i in range(SKETCHES)
     )
-    near = (F.least("runs_a", "runs_b") >= least * F.greatest("runs_a", "runs_b")) & (agreeing >= least_agreeing(least))
+    near = (F.least("runs_a", "runs_b") >= least * F.greatest("runs_a", "runs_b")) & (agreeing >= least_agreeing(least * SHARED_RUNS / 0.8))
     pairs = stored(pairs.where(near).select("a", "b"), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sides = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
@@ -211,7 +227,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     """``key, group, members``: each document row with the smallest key of its group, and the group's rows.
 
     Equal texts share a group, and so do texts of a similarity of ``least`` or
-    more, directly or through others: the share of their runs of five words
+    more, directly or through others: the share of their words in runs of five
     that match in order.  Texts of fewer words are one run.  Case and
     punctuation don't count, unless a text has no words: it then groups with equal texts only.
     A row with a null text is a group of its own.  Repeated rows stay and share
@@ -239,8 +255,9 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     best = F.min(F.struct(F.col("_key").isNull(), "_key", "_id", "_rows")).alias("best")
     kept = rows.groupBy("_root").agg(best).select("best._key", "best._id", "best._rows")
     kept = stored(kept.toDF("_kept_key", "_kept_id", "_rows"), "kept")
-    own = docs.withColumn("_id", text_id(text))
-    found = own.join(kept, (F.col("_id") == F.col("_kept_id")) & F.col(key).eqNullSafe(F.col("_kept_key")))
-    repeated = found.where("_rows > 1").dropDuplicates(["_id"])
-    found = found.where("_rows = 1").unionByName(repeated).select(*docs.columns)
+    # Rows travel as one value, so their columns may have any name.
+    own = docs.select(F.struct(*docs.columns).alias("row"), text_id(text).alias("id"), F.col(key).alias("key"))
+    found = own.join(kept, (F.col("id") == F.col("_kept_id")) & F.col("key").eqNullSafe(F.col("_kept_key")))
+    repeated = found.where("_rows > 1").dropDuplicates(["id"])
+    found = found.where("_rows = 1").unionByName(repeated).select("row.*")
     return found.unionByName(docs.where(F.col(text).isNull()))

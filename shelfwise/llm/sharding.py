@@ -80,7 +80,8 @@ def shard_documents(
     ends = [p for p, _ in ring]
     carry = carry or docs.columns
     place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(RING))
-    rows = stored(docs.select(*carry, place.alias("_place"), F.lit(1).cast("long").alias("_one")), "ring-places")
+    # Carried columns travel as one value, so they may have any name.
+    rows = stored(docs.select(F.struct(*carry).alias("_row_of"), place.alias("_place"), F.lit(1).cast("long").alias("_one")), "ring-places")
     arc = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e < F.col("_place"))) % len(ring)
     rows = rows.withColumn("_arc", arc)
     counts = {r._arc: r["count"] for r in rows.groupBy("_arc").count().collect()}
@@ -90,10 +91,10 @@ def shard_documents(
     table = literal_table(
         docs.sparkSession, spans, "_on int, _first long, _end long, _shard int, _from long"
     )
-    placed = running_totals(rows, "_arc", ["_place", *carry], "_one", total)
+    placed = running_totals(rows, "_arc", ["_place", "_row_of"], "_one", total)
     inside = (F.col("_arc") == F.col("_on")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end"))
     return placed.join(F.broadcast(table), inside).select(
-        *carry, "_shard", (F.col("_from") + F.col("_rank") - F.col("_first")).alias("_slot")
+        "_row_of.*", "_shard", (F.col("_from") + F.col("_rank") - F.col("_first")).alias("_slot")
     )
 
 

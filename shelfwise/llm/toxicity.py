@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from shelfwise.llm.store import stored
+
 #: Characters that pass for a Latin letter, and the letter: Cyrillic, Greek, digits and signs.
 #: i, l and 1 look alike, so they all become i.
 LOOK_ALIKE = (
@@ -84,6 +86,23 @@ def density(find: ahocorasick.Automaton, text: str) -> float:
     return total / max(1, text.count(" ") - 1) ** 0.5
 
 
+def pick_labelled(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = 4_000, seed: int = 11
+) -> DataFrame:
+    """``text, label`` of at most ``most`` different texts of each label, chosen by a hash of the text.
+
+    Labels are joined to hashes, and only the texts that are picked are fetched.
+    Rows without a key, text or label aren't picked.
+    """
+    hashes = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(F.lit(seed), text).alias("hash"))
+    known = hashes.join(labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")), "key")
+    different = known.groupBy("label", "hash").agg(F.min("key").alias("key"))
+    # At most twice ``most`` rows.
+    picked = stored(different.where("label = 0").orderBy("hash").limit(most).unionByName(different.where("label = 1").orderBy("hash").limit(most)), "labelled-keys")
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.lit(seed), text).alias("hash"), F.col(text).alias("text"))
+    return stored(rows.join(F.broadcast(picked), ["key", "hash"]).select("text", F.col("label").alias(label)), "labelled-texts")
+
+
 def fit_lexicon(
     labelled: DataFrame,
     text: str = "text",

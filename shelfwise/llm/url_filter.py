@@ -74,7 +74,7 @@ def lexical_features(pages: DataFrame, url: str = "url") -> DataFrame:
 class UrlClassifier:
     """Suffix rates and boosted trees, both from labelled addresses."""
 
-    def __init__(self, rates: DataFrame, base: float, trees: PipelineModel):
+    def __init__(self, rates: DataFrame, base: float, trees: PipelineModel | None):
         self.rates, self.base, self.trees = rates, base, trees
 
     @classmethod
@@ -83,7 +83,8 @@ class UrlClassifier:
 
         Half of them give the rates of unwanted addresses by host suffix, the
         other half trains the trees, so no address is rated by its own label.
-        ``label`` is 1 for unwanted.
+        ``label`` is 1 for unwanted.  Without rows to train the trees on, every
+        address gets the share of unwanted ones, or 0.5.
         """
         rows = labelled.where(F.col(url).isNotNull() & F.col(label).isNotNull()).select(F.col(url).alias("url"), F.col(label).cast("double").alias("label"))
         order = F.xxhash64(F.lit(seed), "url")
@@ -100,6 +101,8 @@ class UrlClassifier:
         )
         model = cls(rates, base, None)
         train = model.features(sample.where("half = 1"))
+        if train.isEmpty():
+            return model
         trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=12, maxDepth=4, seed=seed)
         model.trees = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(train)
         sample.unpersist()
@@ -115,8 +118,11 @@ class UrlClassifier:
 
     def unwanted(self, pages: DataFrame, url: str = "url") -> DataFrame:
         """Add ``_unwanted``, the probability of an unwanted address."""
-        scored = self.trees.transform(self.features(pages, url))
-        return scored.withColumn("_unwanted", F.element_at(vector_to_array("probability"), 2)).select(*pages.columns, "_unwanted")
+        if self.trees is None:
+            return pages.withColumn("_unwanted", F.lit(self.base))
+        # Rows travel as one value, so their columns may be named like features.
+        rows = pages.select(F.struct(*pages.columns).alias("_page"), F.col(url).alias("_url"))
+        return self.trees.transform(self.features(rows, "_url")).select("_page.*", F.element_at(vector_to_array("probability"), 2).alias("_unwanted"))
 
 
 def _suffixes(host: Column) -> list[Column]:
