@@ -10,16 +10,14 @@ from collections import Counter
 import duckdb
 import numpy as np
 
-TABLES = ["catalog_lines", "corpus_lines", "score_lines", "brand_lines", "lexicon_lines", "taxonomy"]
-
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(folder):
+        table, suffix = os.path.splitext(name)
+        if suffix == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     return con
 
 
