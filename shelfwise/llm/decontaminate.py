@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents.
 
-Pairs of neighbouring words seed the search.  However the edits are spread, a
-copy that scores enough keeps a known number of its item's pairs close together.
-Passages with as many are aligned with the item (Smith-Waterman, over words).
+The pairs of neighbouring words that are rarest in the documents seed the search.
+However the edits are spread, a copy that scores enough keeps a known number of
+its item's seeds close together.  Passages with as many are aligned with the item
+(Smith-Waterman, over words).
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.store import stored
-from shelfwise.llm.words import runs_of, slices, word_codes
+from shelfwise.llm.words import mixed, runs_of, slices, word_codes
 
 RUN = 2
-#: Shorter items would be found in every other document.
+#: Shorter items would be found in every other document, so they are compared with whole texts.
 LEAST_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -28,23 +29,42 @@ class Seeds:
 
     A point of the score is lost for each inserted word, which breaks one run;
     a changed or missing word breaks two at most and costs more.  So a copy that
-    scores ``least`` has ``needed`` runs at least, and is ``longest`` words long at most.
+    scores ``least`` lacks ``lost`` runs at most, and is ``longest`` words long at most.
     """
 
     def __init__(self, items: pa.Table, least: float):
         self.ids = pa.concat_arrays(items["item_id"].chunks) if items.num_rows else pa.nulls(0)
         codes, starts = word_codes(pa.array(items["text"].to_pylist(), pa.string()))
         self.words = [codes[a:b] for a, b in zip(starts, starts[1:])]
-        runs = [np.unique(runs_of(w, RUN)) if len(w) >= LEAST_WORDS else w[:0] for w in self.words]
-        item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        run = np.concatenate(runs or [np.zeros(0, np.uint64)])
+        self.lengths = np.diff(starts)
+        self.short, keys = whole_texts(codes, starts)
+        order = np.argsort(keys, kind="stable")
+        self.short, self.short_keys = self.short[order], keys[order]
+        runs = [np.unique(runs_of(w, RUN) if len(w) >= LEAST_WORDS else w[:0], return_counts=True) for w in self.words]
+        item = np.repeat(np.arange(len(runs)), [len(r) for r, _ in runs])
+        none = np.zeros(0, np.uint64)
+        self._sort(np.concatenate([none, *(r for r, _ in runs)]), item, np.concatenate([none, *(n for _, n in runs)]).astype(int))
+        self.lost = np.floor(MATCH * self.lengths * (1 - least) + 1e-9).astype(int)
+        self.longest = self.lengths + self.lost
+        #: Half of the runs that every copy keeps: fewer would leave more common runs out, but more passages to align.
+        self.needed = np.maximum((self.lengths - RUN + 2 - self.lost) // 2, 1)
+
+    def _sort(self, run: np.ndarray, item: np.ndarray, times: np.ndarray) -> None:
         order = np.argsort(run, kind="stable")
-        self.run, self.item = run[order], item[order]
+        self.run, self.item, self.times = run[order], item[order], times[order]
         self.distinct, self.first, self.count = np.unique(self.run, return_index=True, return_counts=True)
-        self.lengths = np.diff(starts)
-        lost = np.floor(MATCH * self.lengths * (1 - least) + 1e-9).astype(int)
-        self.needed = np.maximum(self.lengths - RUN + 1 - lost, 1)
-        self.longest = self.lengths + lost
+
+    def keep_rare(self, seen: np.ndarray) -> None:
+        """Keep each item's rarest runs, ``lost`` and ``needed`` together, of which every copy has ``needed``.
+
+        ``seen`` says how often the documents have each of the ``distinct`` runs.
+        """
+        order = np.lexsort((self.run, np.repeat(seen, self.count), self.item))
+        run, item, times = self.run[order], self.item[order], self.times[order]
+        rarer = np.cumsum(times) - times
+        rarer -= rarer[np.searchsorted(item, item)]
+        kept = rarer < (self.lost + self.needed)[item]
+        self._sort(run[kept], item[kept], times[kept])
 
     def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``runs`` that hold a seed, and the seed's index in ``distinct``."""
@@ -55,6 +75,17 @@ class Seeds:
         return places, at[places]
 
 
+def whole_texts(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have words, but fewer than ``LEAST_WORDS``, and a code for all words of each."""
+    sizes = np.diff(starts)
+    short = np.flatnonzero((sizes > 0) & (sizes < LEAST_WORDS))
+    keys = np.zeros(len(short), np.uint64)
+    for i in range(LEAST_WORDS - 1):
+        at = np.minimum(starts[short] + i, max(len(codes) - 1, 0))
+        keys = np.where(sizes[short] > i, mixed(keys + codes[at]), keys) if len(short) else keys
+    return short, keys
+
+
 def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment score of ``item`` with each row of ``passages``, and the column where it ends."""
     width = passages.shape[1]
@@ -97,6 +128,9 @@ def _passages(codes: np.ndarray, starts: np.ndarray, seeds: Seeds) -> tuple[np.n
 
 
 def _found(codes: np.ndarray, starts: np.ndarray, seeds: Seeds, least: float):
+    for text, key in zip(*whole_texts(codes, starts)):
+        for i in seeds.short[slice(*(np.searchsorted(seeds.short_keys, key, side) for side in ("left", "right")))]:
+            yield text, i, 1.0, int(seeds.lengths[i]) - 1
     doc, item, begin = _passages(codes, starts, seeds)
     for i in np.unique(item):
         word = seeds.words[i]
@@ -131,9 +165,10 @@ def contaminated(
     neighbouring words, and so must all items where ``least`` is 0.5 or less.
 
     The benchmark is searched for in parts of about ``part_bytes`` of text; only
-    a part is held by the driver and the tasks at a time.  Items of fewer
-    than three words, null and empty texts are never found; items without an id are.  Repeated document
-    rows give one row per item, and so do repeated passages in a document.
+    a part is held by the driver and the tasks at a time.  Items of fewer than
+    three words are found where they are a document's whole text.  Null and empty texts are never
+    found; items without an id are.  Repeated document rows give one row per
+    item, and so do repeated passages in a document.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null")
@@ -145,8 +180,9 @@ def contaminated(
     for i in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i)
         seeds = Seeds(own.toArrow(), least)
-        if not len(seeds.run):
+        if not len(seeds.run) and not len(seeds.short):
             continue
+        seeds.keep_rare(_times_seen(texts, seeds))
         results.append(stored(texts.mapInArrow(_searching(seeds, least), "doc_id {}, item_id {}, score double, last_word long".format(*kinds)), "leaks"))
     if not results:
         return spark.createDataFrame([], "doc_id {}, item_id {}, score double, last_word long".format(*kinds))
@@ -157,6 +193,26 @@ def contaminated(
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.score", "best.last_word")
 
 
+def _times_seen(texts: DataFrame, seeds: Seeds) -> np.ndarray:
+    """How often all documents together have each distinct run of the items."""
+    distinct = seeds.distinct
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(distinct), np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                _, which = seeds.hits(runs_of(word_codes(part.column("text"))[0], RUN))
+                seen += np.bincount(which, minlength=len(distinct))
+        some = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(some), pa.array(seen[some])], names=["run", "n"])
+
+    seen = np.zeros(len(distinct), np.int64)
+    if len(distinct):
+        counts = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+        seen[counts["run"].to_numpy()] = counts["n"].to_numpy()
+    return seen
+
+
 def _searching(seeds: Seeds, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

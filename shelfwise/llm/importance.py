@@ -57,7 +57,7 @@ def log_ratios(docs: DataFrame, wanted: Column, text: str = "text") -> np.ndarra
 
 
 def weigh(ratios: np.ndarray):
-    """A column function: the sum of a text's log ratios per square root of its words and pairs."""
+    """A column function: the sum of the log ratios of a text's words and pairs."""
 
     @F.pandas_udf("double")
     def weight(texts):
@@ -66,8 +66,7 @@ def weigh(ratios: np.ndarray):
         parts = []
         for part in slices(pa.record_batch([pa.array(texts, pa.string())], names=["text"]), "text"):
             grams, text = hashed_grams(*word_codes(part.column("text"), plain=False))
-            sums = np.bincount(text, ratios[grams], minlength=part.num_rows)
-            parts.append(sums / np.sqrt(np.maximum(np.bincount(text, minlength=part.num_rows), 1)))
+            parts.append(np.bincount(text, ratios[grams], minlength=part.num_rows))
         return pd.Series(np.concatenate(parts or [np.zeros(0)]))
 
     return weight

@@ -215,6 +215,16 @@ def test_resampling_prefers_wanted_text(spark, empty):
     assert importance.resample(empty, F.lit(True), 0.5).count() == 0
 
 
+def test_log_weight_is_the_ratio_of_both_models(spark):
+    docs = docs_of(spark, [(i, " ".join(words(5 + 20 * i, i % 3)), "s") for i in range(9)] + [(9, None, "s")])
+    ratios = importance.log_ratios(docs, F.col("doc_id") < 4)
+    got = {r.doc_id: r.w for r in docs.select("doc_id", importance.weigh(ratios)(F.col("text")).alias("w")).collect()}
+    for r in docs.where("text is not null").collect():
+        grams, _ = importance.hashed_grams(*word_codes(pa.array([r.text]), plain=False))
+        assert got[r.doc_id] == pytest.approx(sum(ratios[g] for g in grams))
+    assert got[9] == 0
+
+
 def test_nth_largest(spark):
     values = [0.0, 1.0, 1.0, 1e-9, 5e8, -3.0]
     rows = spark.createDataFrame([(v,) for v in values], "x double")
@@ -291,6 +301,48 @@ def test_leaks_are_found_though_most_runs_are_broken(spark):
         assert found[100, 1] == (2 * 33 - 7) / 80 and found[101, 2] == (2 * 40 - 19) / 80
 
 
+def test_common_runs_of_an_item_are_no_seeds():
+    text = words(40, 5)
+    items = pa.table({"item_id": [7], "text": [" ".join(text)]})
+    seeds = decontaminate.Seeds(items, 0.8)
+    codes = word_codes(pa.array([" ".join(text)]))[0]
+    common = decontaminate.runs_of(codes, decontaminate.RUN)[:8]
+    seeds.keep_rare(np.isin(seeds.distinct, common).astype(int))
+    # A copy that scores 0.8 may lack 16 of the 39 runs; of 28 seeds it has 12 left.
+    assert (len(seeds.run), seeds.needed[0]) == (28, 12) and not np.isin(common, seeds.run).any()
+
+
+def test_edited_copies_are_found_as_by_aligning_everything(spark):
+    # Few different words, so that most pairs are common and items repeat their own.
+    rng = random.Random(3)
+    some = [f"w{i}" for i in range(12)]
+    items = [rng.choices(some, k=n) for n in (6, 9, 14, 20, 30, 45)]
+    rows = []
+    for i in range(120):
+        copy = list(items[i % 6])
+        for _ in range(rng.randrange(len(copy) // 2)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = rng.choices(["x", "y", *some], k=rng.randrange(3))
+        rows.append((i, " ".join(["start"] * (i % 4) + copy + ["end"]), "s"))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    expected = {}
+    for i, text, _ in rows:
+        for j, item in enumerate(items):
+            codes = [word_codes(pa.array([t]))[0] for t in (" ".join(item), text)]
+            score = decontaminate.align(codes[0], codes[1][None, :])[0][0] / (2 * len(item))
+            if score >= 0.7:
+                expected[i, j] = score
+    found = decontaminate.contaminated(docs_of(spark, rows), benchmark, least=0.7).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected and len(expected) > 60
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    benchmark = spark.createDataFrame([(1, "Forty two"), (2, "Paris."), (3, "forty two"), (4, "")], "item_id long, text string")
+    rows = [(1, "forty, TWO"), (2, "forty two more"), (3, "paris"), (4, "two forty"), (5, "Paris Paris"), (6, ""), (7, None)]
+    found = decontaminate.contaminated(docs_of(spark, [(*r, "s") for r in rows]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.score, r.last_word) for r in found} == {(1, 1, 1.0, 1), (1, 3, 1.0, 1), (3, 2, 1.0, 0)}
+
+
 def test_license_notices(spark, empty):
     mit = dict(t for t in reversed(licenses.TEMPLATES))["MIT"]
     full = next(n for k, n in licenses.TEMPLATES if k == "MIT" and len(n) > 200)
