@@ -5,6 +5,9 @@ occurred before.  A sketch is the pair of runs with the smallest hashes, in the
 order in which the text has them, so texts share sketches when they agree in
 content and in order.  Texts that share one are aligned, and are linked when
 runs that match in order hold enough of their words.  Linked texts form groups.
+
+Where a passage is widespread, texts may share sketches with too many others to
+meet each other.  All texts that share a sketch therefore also meet by their rarest runs.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ LEADERS = 4
 #: An edited word breaks up to five runs: texts whose words match to 0.8 share this much of their runs at least,
 #: unless their edits are spread worst.
 SHARED_RUNS = 0.5
+#: How common runs are is counted by hash, in a table of this size (a byte each) that workers receive.
+COMMON = 1 << 20
 
 
 def labelled_runs(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,18 +170,19 @@ def text_id(text: str = "text"):
 def linked_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> DataFrame:
     """``a, b``: ids of different texts that are near-duplicates.
 
-    Every text is compared with up to ``LEADERS`` leaders of the texts that it
-    shares a sketch with, so a group of thousands of copies gives some links for
-    each, not one for each pair.
+    Texts meet by their sketches, and those that do also by their rarest runs,
+    of which any two that share ``least`` of their runs have one in common.  At each meeting,
+    texts are compared with one of up to ``LEADERS`` leaders, so a group of
+    thousands of copies gives some links for each, not one for each pair.
     """
     texts = docs.where(F.col(text).isNotNull()).select(text_id(text).alias("id"), F.col(text).alias("text"))
     sketches = texts.mapInArrow(_sketch, "id binary, runs int, keys array<bigint>, minima binary")
     sketches = stored(sketches.dropDuplicates(["id"]), "sketches")
-    keys = sketches.select("id", F.posexplode("keys").alias("i", "key"))
-    order = F.struct(F.xxhash64(F.col("i") % LEADERS, "id").alias("by"), F.col("id").alias("id"))
-    buckets = keys.groupBy("key").agg(F.min(order).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keys.join(buckets.select("key", F.col("leader.id").alias("leader")), "key").where("id != leader")
-    pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    met = stored(_meetings(sketches.select("id", F.posexplode("keys").alias("i", "key"))), "meetings")
+    wanted = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sides = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    rare = sides.mapInArrow(_rare_runs(_how_common(sides), least), "id binary, key long")
+    pairs = met.union(_meetings(rare.withColumn("i", F.pmod("key", F.lit(LEADERS))))).distinct()
     for side in ("a", "b"):
         own = sketches.select(F.col("id").alias(side), F.col("runs").alias(f"runs_{side}"), F.hex("minima").alias(f"minima_{side}"))
         pairs = pairs.join(own, side)
@@ -185,13 +191,55 @@ def linked_texts(docs: DataFrame, text: str = "text", least: float = 0.8) -> Dat
     )
     near = (F.least("runs_a", "runs_b") >= least * F.greatest("runs_a", "runs_b")) & (agreeing >= least_agreeing(least * SHARED_RUNS / 0.8))
     pairs = stored(pairs.where(near).select("a", "b"), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sides = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     for side in ("a", "b"):
         pairs = pairs.join(sides.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_linked(least), "a binary, b binary")
 
 
+def _meetings(keys: DataFrame) -> DataFrame:
+    """``a, b``: every id in ``keys`` (``id, i, key``) with the leader of each key that it shares."""
+    order = F.struct(F.xxhash64(F.col("i") % LEADERS, "id").alias("by"), F.col("id").alias("id"))
+    buckets = keys.groupBy("key").agg(F.min(order).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = keys.join(buckets.select("key", F.col("leader.id").alias("leader")), "key").where("id != leader")
+    return pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+
+def _how_common(texts: DataFrame) -> np.ndarray:
+    """How common runs are in the texts, by hash, as logarithms; those that are no more common than most have 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COMMON, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                runs, _ = labelled_runs(*word_codes(part.column("text")))
+                np.add.at(seen, (runs % np.uint64(COMMON)).astype(np.int64), 1)
+        many = np.flatnonzero(seen > 3 + 2 * seen.mean())
+        yield pa.record_batch([pa.array(many), pa.array(seen[many])], names=["run", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COMMON, np.uint8)
+    common[counts["run"].to_numpy()] = np.log2(counts["n"].to_numpy()).astype(np.uint8)
+    return common
+
+
+def _rare_runs(common: np.ndarray, least: float):
+    """The rarest runs of each text: so many that two texts which share ``least`` of their runs share one of these."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                runs, begins = labelled_runs(*word_codes(part.column("text")))
+                count = np.diff(begins)
+                of = np.repeat(np.arange(len(count)), count)
+                order = np.lexsort((runs, common[(runs % np.uint64(COMMON)).astype(np.int64)], of))
+                kept = np.arange(len(runs)) - begins[of] <= (count - np.ceil(least * count - 1e-9))[of]
+                yield pa.record_batch(
+                    [part.column("id").take(pa.array(of[kept])), pa.array(runs[order[kept]].view(np.int64))], names=["id", "key"]
+                )
+
+    return rarest
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root``: for every id in ``links`` (``a, b``), the smallest id it is linked to, over any number of links.
 

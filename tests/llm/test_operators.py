@@ -63,6 +63,20 @@ def test_fewer_sketches_must_agree_at_lower_similarity():
     assert [near_dedup.least_agreeing(x) for x in (0.5, 0.6, 0.8, 1.0)] == [6, 9, 17, 32]
 
 
+def test_pairs_in_a_widespread_passage_are_found(spark):
+    # All texts mostly consist of one passage, which makes them alike to 0.77; 60 also have a copy with edits in the rest.
+    passage, rows = words(170, 1), []
+    for i in range(150):
+        own = words(26, 100 + i)
+        rows.append((i, " ".join(passage + own), "s"))
+        if i < 60:
+            for at in (5, 11, 17, 22):
+                own[at] = "other"
+            rows.append((1000 + i, " ".join(passage + own), "s"))
+    groups = {r.doc_id: r.group for r in near_dedup.near_duplicates(docs_of(spark, rows)).collect()}
+    assert groups == {i: i % 1000 for i, _, _ in rows}
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (50, 61)], "a long, b long")
     roots = {r.id: r.root for r in near_dedup.components(links).collect()}
