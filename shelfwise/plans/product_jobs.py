@@ -22,11 +22,15 @@ def group_brand_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_product_brands(spark: SparkSession, folder: str) -> DataFrame:
     """Brands for products without one, or with another than their title names."""
+    return brands_of_products(spark, folder, latest_catalog_snapshot(spark, folder))
+
+
+def brands_of_products(spark: SparkSession, folder: str, products: DataFrame) -> DataFrame:
     # Read twice: once for the dictionary and once for the titles.
     brands = group_brand_aliases(spark, folder).checkpoint()
     plain = inputs.segmenter(spark, folder)
     terms = [r.term for r in brands.select("term").toLocalIterator()]
-    return suggest_brands(latest_catalog_snapshot(spark, folder), brands, Segmenter([*plain.words, *terms], plain.stops))
+    return suggest_brands(products, brands, Segmenter([*plain.words, *terms], plain.stops))
 
 
 def find_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:

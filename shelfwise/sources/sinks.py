@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import flatten_line_breaks
+from shelfwise.sources.catalog import CATALOG_FIELDS
 
 
 def write_labeled(corpus: DataFrame, path: str) -> None:
@@ -29,6 +30,18 @@ def write_term_list(terms: DataFrame, path: str, column: str = "term") -> None:
     terms.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
+def write_catalog(products: DataFrame, path: str) -> None:
+    """Write products as catalog export lines of eight tab-separated fields; fails if ``path`` already exists.
+
+    Tabs and line breaks inside fields become spaces, and an empty description
+    becomes the text ``null``: without it, the line would be too short to be accepted.
+    """
+    fields = {c: F.coalesce(flatten_line_breaks(c), F.lit("")) for c in CATALOG_FIELDS}
+    fields["description"] = F.when(fields["description"] == "", F.lit("null")).otherwise(fields["description"])
+    line = F.concat_ws("\t", *fields.values())
+    products.select(line.alias("value")).write.mode("errorifexists").text(path)
+
+
 #: How a null field is written, apart from an empty one.
 NULL = "\\N"
 
