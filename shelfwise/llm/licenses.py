@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.store import literal_table, stored
@@ -118,17 +116,20 @@ def find_licenses(
         F.explode(F.sequence(F.ceil(size * ratio).cast("int"), F.floor(size / ratio).cast("int"))).alias("_size"),
     )
 
-    lines = F.split(plain_words(F.col(text), keep="\\n"), "\n")
+    notices = [words for _, words in _notices(docs.sparkSession, templates)]
+    telling = telling_words(notices, least)
+    # A passage without a telling word is like no template, so only others are cut into pairs.
+    lines = F.transform(F.split(plain_words(F.col(text), keep="\\n"), "\n"), lambda line: F.trim(line))
     passages = docs.select(F.col(key), F.explode(lines).alias("_words")).union(_paragraphs(docs, key, text))
-    pairs = passages.withColumn("_words", F.trim("_words")).where(F.instr("_words", " ") > 0)
-    pairs = pairs.withColumn("_pairs", word_pairs(F.split("_words", " "))).withColumn("_size", F.size("_pairs"))
+    passages = passages.where((F.instr("_words", " ") > 0) & _has_any(F.col("_words"), telling))
+    pairs = _once(passages, "_pairs", word_pairs(F.split("_words", " "))).withColumn("_size", F.size("_pairs"))
     shared = F.size(F.array_intersect("_pairs", "_form"))
     score = 2 * shared / (F.size("_pairs") + F.size("_form"))
     found = pairs.join(F.broadcast(forms), "_size").withColumn("_score", score).where(F.col("_score") >= least)
     closest = found.groupBy(key, "_words").agg(F.min(F.struct(-F.col("_score"), "license")).alias("_best"))
     # Read twice: as findings, and as places in which no further stretch counts.
     found = stored(closest.select(key, "_words", (-F.col("_best.col1")).alias("_score"), "_best.license"), "license-passages")
-    inside = _windows(docs, key, text, templates, least)
+    inside = _windows(docs, key, text, templates, telling, least) if telling else None
     if inside is not None:
         whole = found.select(F.col(key).alias("_key"), F.col("_words").alias("_whole"))
         inside = inside.join(whole, F.col(key).eqNullSafe(F.col("_key")) & F.contains("_whole", "_words"), "left_anti")
@@ -147,6 +148,23 @@ def plain_words(text: Column, keep: str = "") -> Column:
     return F.trim(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{keep}]+", " "))
 
 
+def _has_any(text: Column, words: list[str]) -> Column:
+    """Whether plain text has one of the words."""
+    return text.rlike(f"(?:^| )(?:{'|'.join(words)})(?: |$)") if words else F.lit(False)
+
+
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters and columns read instead of computing it again, as they would a plain one."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _notices(spark: SparkSession, templates: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
+    """Licence and plain words of each template with two words or more."""
+    forms = literal_table(spark, templates, "license string, notice string")
+    forms = forms.select("license", F.split(plain_words(F.col("notice")), " ").alias("words")).collect()
+    return [(r.license, r.words) for r in forms if len(r.words) > 1]
+
+
 def word_pairs(words: Column) -> Column:
     """The distinct pairs of neighbouring words."""
     return F.array_compact(F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))))
@@ -154,8 +172,8 @@ def word_pairs(words: Column) -> Column:
 
 def _paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Runs of two or more lines between blank lines."""
-    blocks = docs.where(F.col(text).contains("\n")).select(F.col(key), F.explode(F.split(F.col(text), r"\n[ \t\r]*\n")).alias("_block"))
-    return blocks.where(F.col("_block").contains("\n")).select(key, plain_words(F.col("_block")).alias("_words"))
+    blocks = F.filter(F.split(F.col(text), r"\n[ \t\r]*\n"), lambda block: F.contains(block, F.lit("\n")))
+    return docs.where(F.col(text).contains("\n")).select(F.col(key), F.explode(F.transform(blocks, plain_words)).alias("_words"))
 
 
 def telling_words(notices: list[list[str]], least: float) -> list[str]:
@@ -176,14 +194,11 @@ def telling_words(notices: list[list[str]], least: float) -> list[str]:
     return sorted(chosen)
 
 
-def _windows(docs: DataFrame, key: str, text: str, templates: list[tuple[str, str]], least: float) -> DataFrame | None:
+def _windows(docs: DataFrame, key: str, text: str, templates: list[tuple[str, str]], telling: list[str], least: float) -> DataFrame:
     """``key, _words, _score, license`` of stretches as long as a template, laid so that a pair of telling words fits."""
     forms = literal_table(docs.sparkSession, templates, "license string, notice string")
     forms = forms.select("license", F.split(plain_words(F.col("notice")), " ").alias("_notice"))
-    notices = [r._notice for r in forms.collect() if len(r._notice) > 1]
-    if not notices:
-        return None
-    telling = telling_words(notices, least)
+    notices = [words for _, words in _notices(docs.sparkSession, templates)]
     known = sorted({f"{a} {b}" for words in notices for a, b in zip(words, words[1:]) if a in telling or b in telling})
     known = F.array(*map(F.lit, known))
     longest = max(map(len, notices))
@@ -191,16 +206,20 @@ def _windows(docs: DataFrame, key: str, text: str, templates: list[tuple[str, st
     forms = forms.select("license", F.size("_notice").alias("_length"), word_pairs(F.col("_notice")).alias("_form"), F.posexplode(all_pairs).alias("_offset", "_pair"))
     forms = forms.where(F.array_contains(known, F.col("_pair")))
 
-    some = reduce(or_, [F.contains(F.lower(F.col(text)), F.lit(w)) for w in telling])
-    rows = docs.where(some).select(F.col(key), F.split(plain_words(F.col(text)), " ").alias("_all")).where(F.size("_all") > 1)
+    rows = _once(docs.select(key, text), "_plain", plain_words(F.col(text))).where(_has_any(F.col("_plain"), telling))
+    rows = _once(rows.select(key, "_plain"), "_all", F.split("_plain", " "))
     pair = lambda i: F.concat_ws(" ", F.get("_all", i), F.get("_all", i + 1))
-    hits = F.filter(F.sequence(F.lit(0), F.size("_all") - 2), lambda i: F.array_contains(known, pair(i)))
+    # Few pairs hold a telling word, and only those are looked up among the known ones.
+    told = F.array(*map(F.lit, telling))
+    places = F.filter(F.transform("_all", lambda w, i: F.when(F.array_contains(told, w), i)), lambda i: i.isNotNull())
+    places = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i - 1, i))))
+    hits = F.filter(places, lambda i: (i >= 0) & (i < F.size("_all") - 1) & F.array_contains(known, pair(i)))
     first = lambda i: F.greatest(i - longest, F.lit(0))
     near = lambda i: F.struct(pair(i).alias("_pair"), (i - first(i)).alias("_at"), F.slice("_all", first(i) + 1, F.lit(2 * longest)).alias("_near"))
     rows = rows.select(key, F.inline(F.transform(hits, near))).join(F.broadcast(forms), "_pair")
     begin = F.col("_at") - F.col("_offset")
     stretch = F.slice("_near", F.greatest(begin, F.lit(0)) + 1, F.col("_length") + F.least(begin, F.lit(0)))
-    rows = rows.withColumn("_stretch", stretch).withColumn("_pairs", word_pairs(F.col("_stretch")))
+    rows = _once(_once(rows, "_stretch", stretch), "_pairs", word_pairs(F.col("_stretch")))
     score = 2 * F.size(F.array_intersect("_pairs", "_form")) / (F.size("_pairs") + F.size("_form"))
     rows = rows.withColumn("_score", score).where(F.col("_score") >= least).withColumn("_words", F.array_join("_stretch", " "))
     best = F.min(F.struct((-F.col("_score")).alias("s"), "license", "_words")).alias("_best")
