@@ -135,8 +135,7 @@ class LanguageModel:
         total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
         filters = 1 + total.n // FILTER_TOKENS
         # At most one word for every FREQUENT tokens.
-        often = words.where(F.col("n") > FREQUENT).toArrow().sort_by("code")
-        frequent = often["code"].to_numpy().view(np.uint64), often["n"].to_numpy()
+        frequent = _by_code(words.where(F.col("n") > FREQUENT).toArrow())
         blocks = docs.mapInArrow(_pair_counts(frequent[0], filters), "filter int, codes binary, counts binary")
         pairs = blocks.groupBy("filter").applyInArrow(_build, "filter int, cells binary")
         words = words.where(F.col("n") <= FREQUENT).mapInArrow(_deal(filters), "code long, n int, filter int")
@@ -190,9 +189,7 @@ class LanguageModel:
         )
 
     def _load(self, held: list[int]) -> dict:
-        words = self.words.where(F.col("filter").isin(held)).select("code", "n").toArrow()
-        codes, n = words["code"].to_numpy().view(np.uint64), words["n"].to_numpy()
-        order = np.argsort(codes)
+        words = _by_code(self.words.where(F.col("filter").isin(held)).select("code", "n").toArrow())
         start, size, cells = np.zeros(self.filters, np.int64), np.zeros(self.filters, np.int64), [np.zeros(1, np.uint64)]
         for r in self.pairs.where(F.col("filter").isin(held)).toLocalIterator():
             start[r["filter"]], size[r["filter"]] = sum(map(len, cells)), len(r.cells) // 8
@@ -200,7 +197,14 @@ class LanguageModel:
         here = np.isin(np.arange(self.filters), held)
         # A filter without pairs is one empty cell.
         filters = {"cells": np.concatenate(cells), "start": start, "size": np.maximum(size, 1), "here": here}
-        return filters | {"words": (codes[order], n[order]), "frequent": self.frequent, "tokens": self.tokens, "different": self.different}
+        return filters | {"words": words, "frequent": self.frequent, "tokens": self.tokens, "different": self.different}
+
+
+def _by_code(words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Codes in order and their counts.  Spark's longs have a sign, codes have none, so only codes can be sorted."""
+    codes = words["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], words["n"].to_numpy()[order]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

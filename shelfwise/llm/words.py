@@ -45,7 +45,10 @@ def word_codes(texts: pa.Array, plain: bool = True) -> tuple[np.ndarray, np.ndar
     word = np.cumsum(breaks, dtype=np.int32)[place]
     first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
     inside = np.arange(len(place)) - np.repeat(first, np.diff(np.append(first, len(place))))
-    codes = np.add.reduceat((data[place] + np.uint64(1)) * POWERS[inside % len(POWERS)], first)
+    longest = int(inside.max()) + 1
+    # A power for each place: were they repeated, long words of the same letters in another order would be one.
+    powers = POWERS if longest <= len(POWERS) else np.cumprod(np.full(longest, PRIME))
+    codes = np.add.reduceat((data[place] + np.uint64(1)) * powers[inside], first)
     return mixed(codes), np.searchsorted(place[first], bounds)
 
 

@@ -141,3 +141,15 @@ def test_runs_equal_those_found_by_hand(spark, shortest):
         want[i, len(words), tuple(runs), " ".join(w for j, w in enumerate(words) if j not in gone)] += 1
     assert got == want
     assert periodic.find_runs(docs.limit(0)).count() == 0
+
+
+def test_several_frequent_words_and_long_ones_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 10)
+    # The long words have the same letters in another order.
+    texts = [" ".join(f"w{i}" for i in range(40))] * 20 + ["b" + "a" * 1024, "x"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "a" * 1024 + "b"])), "doc_id long, text string")
+    model = LanguageModel.fit(docs.where(docs.doc_id < len(texts)))
+    known = {r.doc_id: (r.n_known, r.base_score) for r in model.score(docs).collect()}
+    counts = Counter(w for t in texts for w in tokens(t))
+    base = sum(math.log10((counts[w] + 0.1) / (model.tokens + 0.1 * (len(counts) + 1))) for w in tokens(texts[0]))
+    assert known[0] == (41, pytest.approx(base)) and known[len(texts)][0] == 1
