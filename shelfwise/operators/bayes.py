@@ -157,8 +157,11 @@ def fit_bare_classifier(train: DataFrame, features_col: str = "features", label_
 
 
 def add_words(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Add ``segmented`` (tokens joined by single spaces) and ``words``."""
-    return df.withColumn("segmented", render_tokens(tokens_col)).withColumn("words", tokenize_words("segmented"))
+    """Add ``segmented`` (tokens joined by single spaces) and ``words``, from a segmenter's tokens."""
+    # Tokens are in lower case already, so they are the words unless one holds white space.
+    whole = (F.size(tokens_col) > 0) & ~F.array_join(tokens_col, "").rlike(r"\s")
+    words = F.when(whole, F.col(tokens_col)).otherwise(tokenize_words("segmented"))
+    return df.withColumn("segmented", render_tokens(tokens_col)).withColumn("words", words)
 
 
 @dataclass

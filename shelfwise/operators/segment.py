@@ -11,14 +11,13 @@ resulting tokens afterwards, as whole tokens only.
 
 Two interchangeable execution paths produce identical tokens:
 
+* ``python``, the usual one: a trie in one sorted array of numbers is broadcast
+  to the executors, and an Arrow UDF matches all characters of many texts at
+  once.  A million words take some 40 MB a worker.
 * ``regex``: the word list is compiled into one trie-shaped Java regular
-  expression and applied with ``regexp_extract_all``.  Matching stays in the
-  JVM, inside whole-stage code generation; the regex literal grows with the
-  dictionary, so this path is used for dictionaries up to
-  ``REGEX_TERM_LIMIT`` words.
-* ``python``: for larger dictionaries, a trie in one sorted array of numbers is
-  broadcast to the executors, and an Arrow-batched pandas UDF matches all
-  characters of many texts at once.  A million words take some 40 MB a worker.
+  expression and applied with ``regexp_extract_all``.  It needs no Python
+  workers, but takes about twice as long, and the regex literal grows with the
+  dictionary.
 
 The dictionary is a dimension table that is held whole by the driver and every
 task; it is never derived from the rows being segmented.
@@ -30,6 +29,7 @@ from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +37,6 @@ from pyspark.sql import types as T
 from shelfwise.functions.text import col_of, normalize_term
 from shelfwise.sources.lexicon import STOP, WORD
 
-# Word lists up to this many terms are matched by one JVM regular expression.
-REGEX_TERM_LIMIT = 50_000
-
 # Java regex classes: a run character is a letter or decimal digit that is
 # not a Han character.
 JAVA_RUN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]"
@@ -171,43 +168,63 @@ def _forward_maximum_matcher():
     # executors need no copy of this package.
     run_kind, between = RUN, 0x110000
 
-    def segment(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> list[list[str]]:
-        """Forward maximum matching over normalised texts."""
-        codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+    def segment(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> pa.ListArray:
+        """Forward maximum matching over normalised texts, for all characters at once."""
+        codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int32)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         stops = np.cumsum(sizes + 1) - 1
         codes[stops] = between
         kind = classes[codes]
         run = kind == run_kind
-        # The longest word from each place, found for all places at once, character by character.
-        longest = np.zeros(len(codes), np.int64)
-        at, node, depth = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
-        while len(at) and len(keys):
-            key = (node << 21) | codes[at + depth]
+        inside = np.zeros(len(codes), bool)
+        np.logical_and(run[1:], run[:-1], out=inside[1:])
+        # Failing a word, a token is a whole run or one character.  No token starts inside a run.
+        step, token = np.ones(len(codes), np.int32), kind > 0
+        starts = np.flatnonzero(run & ~inside)
+        step[starts] = np.flatnonzero(~run[1:] & run[:-1]) + 1 - starts
+        # The longest word from each place, character by character; the first one is read from a table.
+        first = np.zeros(between + 1, np.int32)
+        roots = int(np.searchsorted(keys, 1 << 21))
+        first[keys[:roots]] = np.arange(1, roots + 1)
+        node = first[codes]
+        at, depth = np.flatnonzero((node > 0) & ~inside), 1
+        node = node[at].astype(np.int64)
+        while len(at):
+            last = at + (depth - 1)
+            whole = at[ends[node] & ~inside[last + 1]]
+            step[whole], token[whole] = depth, True
+            key = (node << 21) | codes[last + 1]
             child = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             found = keys[child] == key
             at, node, depth = at[found], child[found] + 1, depth + 1
-            whole = at[ends[node] & ~(run[at + depth - 1] & run[at + depth])]
-            longest[whole] = depth
-        # Failing a word, the rest of a run or one character.
-        run_stops = np.flatnonzero(~run)
-        rest = run_stops[np.searchsorted(run_stops, np.arange(len(codes)))] - np.arange(len(codes))
-        step = np.where(longest > 0, longest, np.maximum(rest, 1)).tolist()
-        token = ((longest > 0) | (kind > 0)).tolist()
-        out = []
-        for text, start, stop in zip(texts, (stops - sizes).tolist(), stops.tolist()):
-            found, i = [], start
-            while i < stop:
-                if token[i]:
-                    found.append(text[i - start : i - start + step[i]])
-                i += step[i]
-            out.append(found)
-        return out
+        # A place that no step from before passes over is reached for sure; the others are reached from those.
+        after = np.arange(len(codes)) + step
+        reached = np.ones(len(codes) + 1, bool)
+        reached[1:-1] = np.maximum.accumulate(after)[:-1] <= np.arange(1, len(codes))
+        at = np.flatnonzero(reached[:-1])
+        while len(at):
+            at = after[at]
+            at = at[~reached[at]]
+            reached[at] = True
+        reached = reached[:-1]
+        tokens = np.flatnonzero(reached & token)
+        # Tokens lie side by side once the characters between them are dropped.
+        chars = codes[~(reached & ~token)]
+        width = 1 + (chars >= 0x80).astype(np.int32) + (chars >= 0x800) + (chars >= 0x10000)
+        places = np.concatenate([[0], np.cumsum(width)])[np.concatenate([[0], np.cumsum(step[tokens])])].astype(np.int32)
+        data = chars.tobytes().decode("utf-32-le").encode()
+        strings = pa.StringArray.from_buffers(len(tokens), pa.py_buffer(places), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(tokens, np.concatenate([[0], stops])).astype(np.int32), strings)
 
     return segment
 
 
-segment_texts = _forward_maximum_matcher()
+_match = _forward_maximum_matcher()
+
+
+def segment_texts(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> list[list[str]]:
+    """Tokens of normalised texts, by the trie of :func:`flat_trie` and the classes of :func:`class_table`."""
+    return _match(texts, keys, ends, classes).to_pylist()
 
 
 class Segmenter:
@@ -218,11 +235,9 @@ class Segmenter:
     and shipped to the tasks as a regex literal or a broadcast trie.
     """
 
-    def __init__(self, words: Iterable[str], stops: Iterable[str] = (), method: str = "auto"):
+    def __init__(self, words: Iterable[str], stops: Iterable[str] = (), method: str = "python"):
         self.words = sorted(set(w for w in words if w))
         self.stops = sorted(set(s for s in stops if s))
-        if method == "auto":
-            method = "regex" if len(self.words) <= REGEX_TERM_LIMIT else "python"
         if method not in ("regex", "python"):
             raise ValueError(f"unknown segmentation method {method!r}")
         self.method = method
@@ -230,7 +245,7 @@ class Segmenter:
         self._udf: tuple = (None, None)
 
     @classmethod
-    def from_lexicon(cls, lexicon: DataFrame, method: str = "auto", with_stops: bool = True) -> "Segmenter":
+    def from_lexicon(cls, lexicon: DataFrame, method: str = "python", with_stops: bool = True) -> "Segmenter":
         terms = lexicon.select("term", "kind").collect()
         words = [r.term for r in terms if r.kind == WORD]
         stops = [r.term for r in terms if r.kind == STOP] if with_stops else []
@@ -280,8 +295,8 @@ def remove_stop_tokens(tokens: Column, stops: Iterable[str]) -> Column:
     stops = sorted(set(stops))
     if not stops:
         return tokens
-    stop_array = F.array(*[F.lit(s) for s in stops])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_array, t))
+    # A list of literals is looked up by hash, an array would be read through for every token.
+    return F.filter(tokens, lambda t: ~t.isin(stops))
 
 
 def render_tokens(tokens: str | Column, separator: str = " ") -> Column:
@@ -300,18 +315,14 @@ def drop_empty(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
 
 def _python_segment_udf(words: list[str]):
     shared = SparkSession.active().sparkContext.broadcast((*flat_trie(words), class_table()))
-    match, together = segment_texts, 1 << 20
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def segment_batch(texts):
-        texts = texts.fillna("")
-        # Texts are matched some million characters at a time.
-        part = (texts.str.len().cumsum() // together).to_numpy()
-        out = texts.copy()
-        tokens = []
-        for _, some in texts.groupby(part, sort=True):
-            tokens += match(some.tolist(), *shared.value)
-        out[:] = tokens
-        return out
+    match, together = _match, 1 << 18
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def segment_batch(texts: pa.Array) -> pa.Array:
+        texts = [t or "" for t in texts.to_pylist()]
+        # Texts are matched some hundred thousand characters at a time, which the processor's cache holds.
+        part = np.cumsum([len(t) for t in texts], dtype=np.int64) // together
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+        return pa.concat_arrays([match(texts[a:b], *shared.value) for a, b in zip(cuts, cuts[1:])])
 
     return segment_batch

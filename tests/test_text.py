@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.bayes import add_words
 from shelfwise.operators.segment import Segmenter, class_table, flat_trie, segment_texts
 from shelfwise.plans import inputs
 
@@ -82,3 +83,14 @@ def test_more_than_ten_thousand_labels(spark):
     from shelfwise.operators.bayes import class_labels
 
     assert class_labels(spark.range(10_001).withColumnRenamed("id", "label")) == list(range(10_001))
+
+
+def test_overlapping_words_in_a_long_text(spark):
+    # Every character could start a word, so the tokens follow from the first one alone.
+    trie = flat_trie(["奶粉", "粉奶", "𠮷é", "a b"])
+    assert segment_texts(["奶粉" * 3000 + "奶", "x粉奶粉!𠮷é a b"], *trie, class_table()) == [["奶粉"] * 3000 + ["奶"], ["x", "粉奶", "粉", "𠮷é", "a b"]]
+
+
+def test_words_of_tokens_with_white_space(spark):
+    rows = spark.createDataFrame([(["a b", "奶粉"],), (["奶粉", "x"],), ([],)], "tokens array<string>")
+    assert [r.words for r in add_words(rows).collect()] == [["a", "b", "奶粉"], ["奶粉", "x"], [""]]
