@@ -17,7 +17,7 @@ from shelfwise.operators.bayes import (
     naive_bayes_table,
 )
 from shelfwise.operators.features import hashing_tf, idf_table, keyed_side
-from shelfwise.operators.metrics import accuracy, confusion_matrix, summary, weighted_f1
+from shelfwise.operators.metrics import accuracy, confusion_matrix, per_class_metrics, summary, weighted_f1
 from shelfwise.operators.segment import Segmenter
 from shelfwise.operators.term_counts import count_terms
 
@@ -99,6 +99,17 @@ def test_metrics_fixture(spark):
     assert round(s.majority_rate, 6) == 0.6
 
 
+def test_metrics_read_predictions_once(spark):
+    pairs = spark.createDataFrame([(0, 0), (0, 1), (None, 1), (2, None)], "label int, predicted_label int")
+    read = summary(pairs)
+    assert read._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert tuple(read.first())[:3] == (4, 1, 0.25)
+    per_class = per_class_metrics(confusion_matrix(pairs)).select("label", "support", "predicted", "true_positives")
+    # A missing label and a missing prediction are not the same class.
+    want = [(0, 2, 1, 1), (1, 0, 2, 0), (2, 1, 0, 0), (None, 0, 1, 0), (None, 1, 0, 0)]
+    assert sorted(map(tuple, per_class.collect()), key=str) == sorted(want, key=str)
+
+
 def test_keyed_split_is_stable_and_matches_md5(spark):
     import hashlib
 
