@@ -35,6 +35,12 @@ def _lines(spark, values, prefix="exports/a.tsv"):
                                  "file_name string, line_no bigint, value string")
 
 
+def test_filters_do_not_split_catalog_lines_again(spark):
+    categorized = parse_catalog(_lines(spark, CATALOG)).where("cat3 != 'null'")
+    plan = categorized._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("split(") == 1
+
+
 def test_catalog_accept_reject_partition(spark):
     lines = _lines(spark, CATALOG)
     accepted = parse_catalog(lines)
