@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.text import col_of, normalize_term
+from shelfwise.functions.text import CONTROL_CHARS, col_of, fold_full_width, normalize_term
 from shelfwise.sources.lexicon import STOP, WORD
 
 # Java regex classes: a run character is a letter or decimal digit that is
@@ -171,6 +171,8 @@ def _forward_maximum_matcher():
     def segment(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> pa.ListArray:
         """Forward maximum matching over normalised texts, for all characters at once."""
         codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int32)
+        # Full-width forms U+FF01 to U+FF5E count as ASCII, and the ideographic space as a plain one.
+        codes -= ((codes >= 0xFF01) & (codes <= 0xFF5E)) * np.int32(0xFEE0) + (codes == 0x3000) * np.int32(0x2FE0)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         stops = np.cumsum(sizes + 1) - 1
         codes[stops] = between
@@ -259,11 +261,14 @@ class Segmenter:
 
     def raw_tokens(self, text: str | Column) -> Column:
         """Tokens before stop-word removal; null or blank text gives ``[]``."""
-        normalised = normalize_term(col_of(text))
+        text = col_of(text)
         if self.method == "regex":
-            tokens = F.regexp_extract_all(normalised, F.lit(self.pattern), 0)
+            tokens = F.regexp_extract_all(normalize_term(text), F.lit(self.pattern), 0)
         else:
-            tokens = self._segment_udf()(normalised)
+            # The matcher folds and strips for itself, which costs it far less.  Only the lower case of a
+            # sigma depends on its neighbours, so these are folded before.
+            lower = F.when(text.contains("Σ"), F.lower(fold_full_width(text))).otherwise(F.lower(text))
+            tokens = self._segment_udf()(lower)
         return F.coalesce(tokens, F.array().cast("array<string>"))
 
     def _segment_udf(self):
@@ -315,11 +320,11 @@ def drop_empty(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
 
 def _python_segment_udf(words: list[str]):
     shared = SparkSession.active().sparkContext.broadcast((*flat_trie(words), class_table()))
-    match, together = _match, 1 << 18
+    match, together, ends = _match, 1 << 18, CONTROL_CHARS + "\u3000"
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
     def segment_batch(texts: pa.Array) -> pa.Array:
-        texts = [t or "" for t in texts.to_pylist()]
+        texts = [t.strip(ends) if t else "" for t in texts.to_pylist()]
         # Texts are matched some hundred thousand characters at a time, which the processor's cache holds.
         part = np.cumsum([len(t) for t in texts], dtype=np.int64) // together
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]

@@ -64,6 +64,13 @@ def test_python_segmenter_on_its_own():
     assert segment_texts(["rayon ray 1-36 1-3", "", "ray"], *trie, class_table()) == [["rayon", "ray", "1", "36", "1-3"], [], ["ray"]]
 
 
+def test_full_width_text_is_folded_by_the_matcher(spark):
+    assert segment_texts(["ｒａｙ　1－3，奶粉"], *flat_trie(["ray", "1-3"]), class_table()) == [["ray", "1-3", "奶", "粉"]]
+    rows = spark.createDataFrame([("　ＲＡＹ １－３\t",), ("ΟΔΟΣ．ΑΣ Σ",), ("ΑΣＡ ΑΣ，",), (" \x01　",), (None,)], "text string")
+    regex, python = (Segmenter(["ray", "1-3", " a"], method=m) for m in ("regex", "python"))
+    assert rows.select(regex.raw_tokens("text").alias("a"), python.raw_tokens("text").alias("b")).where("a != b").count() == 0
+
+
 def test_a_million_words_fit_one_worker(spark):
     words = [f"词{i:x}奶{i % 977}" for i in range(1_000_000)]
     keys, ends = flat_trie(words)
