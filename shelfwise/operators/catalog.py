@@ -8,6 +8,8 @@ categorised test, by contrast, looks at the raw ``cat3`` field: a line whose
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ def product_text(title: str | Column = "title", description: str | Column = "des
 
 def flatten_line_breaks(c: str | Column) -> Column:
     """Replace every tab, carriage return and line feed by a space."""
-    return F.translate(col_of(c), "\t\r\n", "   ")
+    # Few texts hold any, and replace leaves the others as they are; translate would build each anew.
+    return reduce(lambda text, ch: F.replace(text, F.lit(ch), F.lit(" ")), "\t\r\n", col_of(c))
 
 
 def compose_text(catalog: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfwise.operators.bayes import add_words
 from shelfwise.operators.catalog import UNCATEGORIZED, is_categorized, product_text
 from shelfwise.operators.many_classes import best_classes
 from shelfwise.operators.segment import Segmenter
-from shelfwise.operators.term_counts import ALL_TEXTS, add_counts, count_terms
+from shelfwise.operators.term_counts import ALL_TEXTS, add_counts, count_text_terms
 
 PATH = ["cat1", "cat2", "cat3", "cat4"]
 
@@ -47,7 +47,8 @@ def suggest_paths(products: DataFrame, lines: DataFrame, segmenter: Segmenter) -
         return add_words(segmenter.segment_nonempty(rows.withColumn("text", product_text()), "text", "tokens"))
 
     # Counted by path, the terms tell both the usual paths and, added up, the model.
-    counts = count_terms(words_of(lines.where(has_path())).withColumn("label", leaf_name()), PATH).checkpoint()
+    known = lines.where(has_path()).select(*PATH, leaf_name().alias("label"), product_text().alias("text"))
+    counts = count_text_terms(known, segmenter, PATH).checkpoint()
     open_products = words_of(products.where(~has_path())).select("id", "words").checkpoint()
     best = best_classes(open_products, add_counts(counts).checkpoint())
     return best.join(usual_paths(counts), "label").select("id", *PATH, "probability")

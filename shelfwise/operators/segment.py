@@ -26,10 +26,13 @@ task; it is never derived from the rows being segmented.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,13 +67,29 @@ def classified(chars: str) -> tuple[str, str]:
     return tuple(found.first())
 
 
+def _code_points(chars: str) -> np.ndarray:
+    return np.frombuffer(chars.encode("utf-32-le"), np.uint32)
+
+
+#: Letters whose lower case depends on their neighbours or takes two characters.
+UNEVEN = "Σİ"
+
+
 @cache
 def class_table() -> np.ndarray:
-    """``RUN``, ``HAN`` or 0 for every code point, and 0 for one more that stands between texts."""
-    table = np.zeros(0x110001, np.uint8)
-    for kind, chars in zip((RUN, HAN), classified("".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))):
-        table[np.frombuffer(chars.encode("utf-32-le"), np.uint32)] = kind
-    return table
+    """For every code point, four times its normal form plus that one's class: ``RUN``, ``HAN`` or 0.
+
+    The normal form is the lower case, with full-width forms as ASCII; letters in
+    ``UNEVEN`` stay as they are.  One more entry stands between texts.
+    """
+    chars = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kinds, normal = np.zeros(0x110001, np.int32), np.arange(0x110001, dtype=np.int32)
+    for kind, found in zip((RUN, HAN), classified(chars)):
+        kinds[_code_points(found)] = kind
+    even = "".join(c for c in chars if c not in UNEVEN)
+    lower = SparkSession.active().createDataFrame([(even,)], "chars string").select(F.lower(fold_full_width("chars")))
+    normal[_code_points(even)] = _code_points(lower.first()[0])
+    return normal * 4 + kinds[normal]
 
 
 def _java_escape(ch: str) -> str:
@@ -169,14 +188,13 @@ def _forward_maximum_matcher():
     run_kind, between = RUN, 0x110000
 
     def segment(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> pa.ListArray:
-        """Forward maximum matching over normalised texts, for all characters at once."""
+        """Forward maximum matching over stripped texts, for all characters at once."""
         codes = np.frombuffer(("\0".join(texts) + "\0").encode("utf-32-le"), np.uint32).astype(np.int32)
-        # Full-width forms U+FF01 to U+FF5E count as ASCII, and the ideographic space as a plain one.
-        codes -= ((codes >= 0xFF01) & (codes <= 0xFF5E)) * np.int32(0xFEE0) + (codes == 0x3000) * np.int32(0x2FE0)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         stops = np.cumsum(sizes + 1) - 1
         codes[stops] = between
-        kind = classes[codes]
+        codes = classes[codes]
+        kind, codes = codes & 3, codes >> 2
         run = kind == run_kind
         inside = np.zeros(len(codes), bool)
         np.logical_and(run[1:], run[:-1], out=inside[1:])
@@ -225,7 +243,7 @@ _match = _forward_maximum_matcher()
 
 
 def segment_texts(texts: list[str], keys: np.ndarray, ends: np.ndarray, classes: np.ndarray) -> list[list[str]]:
-    """Tokens of normalised texts, by the trie of :func:`flat_trie` and the classes of :func:`class_table`."""
+    """Tokens of stripped texts, by the trie of :func:`flat_trie` and the classes of :func:`class_table`."""
     return _match(texts, keys, ends, classes).to_pylist()
 
 
@@ -244,7 +262,7 @@ class Segmenter:
             raise ValueError(f"unknown segmentation method {method!r}")
         self.method = method
         self._pattern: str | None = None
-        self._udf: tuple = (None, None)
+        self._shared: tuple = (None, None)
 
     @classmethod
     def from_lexicon(cls, lexicon: DataFrame, method: str = "python", with_stops: bool = True) -> "Segmenter":
@@ -265,20 +283,22 @@ class Segmenter:
         if self.method == "regex":
             tokens = F.regexp_extract_all(normalize_term(text), F.lit(self.pattern), 0)
         else:
-            # The matcher folds and strips for itself, which costs it far less.  Only the lower case of a
-            # sigma depends on its neighbours, so these are folded before.
-            lower = F.when(text.contains("Σ"), F.lower(fold_full_width(text))).otherwise(F.lower(text))
-            tokens = self._segment_udf()(lower)
+            tokens = self._matched(text)
         return F.coalesce(tokens, F.array().cast("array<string>"))
 
-    def _segment_udf(self):
+    def _matched(self, text: Column, stops: Iterable[str] = ()) -> Column:
         context = SparkSession.active().sparkContext
-        if self._udf[0] != context.applicationId:
-            self._udf = (context.applicationId, _python_segment_udf(self.words))
-        return self._udf[1]
+        if self._shared[0] != context.applicationId:
+            self._shared = (context.applicationId, context.broadcast((*flat_trie(self.words), class_table())))
+        # The matcher normalises text for itself, which costs it far less, except for letters that aren't
+        # replaced one by one.
+        uneven = reduce(or_, [text.contains(c) for c in UNEVEN])
+        return _python_segment_udf(self._shared[1], list(stops))(F.when(uneven, F.lower(fold_full_width(text))).otherwise(text))
 
     def tokens(self, text: str | Column) -> Column:
-        """Tokens with stop words removed."""
+        """Tokens with stop words removed; null or blank text gives ``[]``."""
+        if self.method == "python":
+            return self._matched(col_of(text), self.stops)
         return remove_stop_tokens(self.raw_tokens(text), self.stops)
 
     def segment(self, df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
@@ -318,8 +338,7 @@ def drop_empty(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return df.where(has_tokens(tokens_col))
 
 
-def _python_segment_udf(words: list[str]):
-    shared = SparkSession.active().sparkContext.broadcast((*flat_trie(words), class_table()))
+def _python_segment_udf(shared: Broadcast, stops: list[str]):
     match, together, ends = _match, 1 << 18, CONTROL_CHARS + "\u3000"
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
@@ -328,6 +347,11 @@ def _python_segment_udf(words: list[str]):
         # Texts are matched some hundred thousand characters at a time, which the processor's cache holds.
         part = np.cumsum([len(t) for t in texts], dtype=np.int64) // together
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
-        return pa.concat_arrays([match(texts[a:b], *shared.value) for a, b in zip(cuts, cuts[1:])])
+        tokens = pa.concat_arrays([match(texts[a:b], *shared.value) for a, b in zip(cuts, cuts[1:])])
+        if not stops:
+            return tokens
+        kept = pc.invert(pc.is_in(tokens.values, value_set=pa.array(stops)))
+        places = np.concatenate([[0], np.cumsum(kept.to_numpy(zero_copy_only=False))])[tokens.offsets.to_numpy()]
+        return pa.ListArray.from_arrays(places.astype(np.int32), tokens.values.filter(kept))
 
     return segment_batch

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.bayes import add_words
 from shelfwise.operators.segment import Segmenter, class_table, flat_trie, segment_texts
+from shelfwise.operators.term_counts import count_terms, count_text_terms
 from shelfwise.plans import inputs
 
 WORDS = ["今天", "不是", "一个", "好天气", "天气", "因为", "下了", "暴雨", "蓝河", "羊奶粉", "奶粉", "婴幼儿",
@@ -101,3 +102,17 @@ def test_overlapping_words_in_a_long_text(spark):
 def test_words_of_tokens_with_white_space(spark):
     rows = spark.createDataFrame([(["a b", "奶粉"],), (["奶粉", "x"],), ([],)], "tokens array<string>")
     assert [r.words for r in add_words(rows).collect()] == [["a", "b", "奶粉"], ["奶粉", "x"], [""]]
+
+
+@pytest.mark.parametrize("method", ["regex", "python"])
+def test_terms_of_texts_are_counted_like_words(spark, method):
+    texts = [t for t, _ in EXPECTED] + ["ＲＡＹ ray İx ΑΣ 𠮷é", "了 the", "x" * 5001 + " blue river Blue\tRiver", *(f"w{'y' * i}" for i in range(9))]
+    rows = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, label int")
+    seg = Segmenter([*WORDS, "blue\triver"], STOPS, method)
+    for buckets in (7, 1 << 18):
+        want = count_terms(add_words(seg.segment_nonempty(rows)), num_features=buckets)
+        got = count_text_terms(rows, seg, num_features=buckets)
+        assert got.dtypes == want.dtypes
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert count_text_terms(rows.where("false"), seg).count() == 0
+    assert count_text_terms(rows.where("text = '了 the'"), seg).count() == 0
