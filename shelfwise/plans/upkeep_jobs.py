@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.bayes import TextCategoryModel, add_words, models_of_counts, naive_bayes_table
+from shelfwise.operators.bayes import TextCategoryModel, models_of_counts, naive_bayes_table
 from shelfwise.operators.catalog import leaf_corpus
 from shelfwise.operators.features import keyed_side
 from shelfwise.operators.metrics import summary
 from shelfwise.operators.segment import Segmenter
-from shelfwise.operators.term_counts import COUNT_COLUMNS, add_counts, count_terms
+from shelfwise.operators.term_counts import COUNT_COLUMNS, add_counts, count_terms, count_text_terms
 from shelfwise.plans import inputs
 from shelfwise.plans.catalog_jobs import leaf_training_corpus
 from shelfwise.plans.corpus_jobs import corpus_rows
@@ -42,8 +42,7 @@ def promote_if_better(spark: SparkSession, serving_log: str, new_rows: DataFrame
     """
     path = serving_model(spark, serving_log)
     current = TextCategoryModel.load(spark, path)
-    words = add_words(current.segmenter.segment_nonempty(new_rows, "text", "tokens"))
-    learned = spark.read.parquet(f"{path}/counts").unionByName(count_terms(words))
+    learned = spark.read.parquet(f"{path}/counts").unionByName(count_text_terms(new_rows, current.segmenter))
     candidate = save_with_counts(add_counts(learned), current.segmenter, candidate_path)
     test_rows = test_rows.select("words", "label").checkpoint()
     figures = [summary(m.predict_words(test_rows)).first() for m in (current, candidate)]
@@ -88,8 +87,8 @@ def learn_catalog_files(lines: DataFrame, taxonomy: DataFrame, segmenter: Segmen
     if known is None:
         known = spark.createDataFrame([], "file_name string, label int, bucket int, tf double, df bigint")
     lines = lines.join(known.select("file_name").where("file_name is not null"), "file_name", "left_anti")
-    rows = add_words(segmenter.segment_nonempty(leaf_corpus(parse_catalog(lines), taxonomy), "text", "tokens"))
-    counts = add_counts(known.where("file_name is null").select(*COUNT_COLUMNS).unionByName(count_terms(rows)))
+    new = count_text_terms(leaf_corpus(parse_catalog(lines), taxonomy), segmenter)
+    counts = add_counts(known.where("file_name is null").select(*COUNT_COLUMNS).unionByName(new))
     # Rows that name a file hold no counts: also files without a labelled line are read once only.
     files = known.where("file_name is not null").select("file_name").unionByName(lines.select("file_name").distinct())
     learned = store_version(counts.unionByName(files, allowMissingColumns=True), f"{path}/learned")
